@@ -215,6 +215,8 @@ class KeyedTable:
             committed.add(version)
             if staged[version] == txn:
                 return CommitResult(version, False)
+        if source.isEmpty():
+            return CommitResult(None, True)
         version = max([r.version for r in log], default=-1) + 1
         first = not committed
         rows = self._stage(source, version, mode, first, at)

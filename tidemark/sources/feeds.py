@@ -26,7 +26,9 @@ BRANDS = "brand_master"
 CATEGORIES = "category_master"
 
 LINEAGE = ("source_file", "line_no", "landed_at")
-ARRIVAL = LINEAGE[2], LINEAGE[0], LINEAGE[1]
+# arrival order of landed lines, and of the same lines once in bronze
+ARRIVAL = ("landed_at", "source_file", "line_no")
+BRONZE_ARRIVAL = ("landed_at", "file_path", "line_no")
 
 ITEM_SCHEMA = T.StructType(
     [
