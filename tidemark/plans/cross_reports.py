@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import items, returns, shipments
-from tidemark.plans.dimensions import dim_products
+from tidemark.plans.dimensions import DIM_PRODUCTS_SQL_CTE, dim_products
 
 
 def order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +77,50 @@ def top_products_per_category_month(spark: SparkSession, source_dir: str, k: int
     return ranked.select(
         "category_code", "month", F.col("rank_no").cast("int"), "product_id", F.col("units").cast("bigint")
     )
+
+
+_ALL = (
+    items.GOLD_ITEMS_SQL_CTE
+    + ", " + returns.GOLD_RETURNS_SQL_CTE.strip()[len("WITH"):]
+    + ", " + shipments.GOLD_SHIPMENTS_SQL_CTE.strip()[len("WITH"):]
+)
+
+# DuckDB statement of ``order_reconciliation``.
+ORDER_RECONCILIATION_SQL = _ALL + """
+, it AS (SELECT transaction_id AS order_id, count(*) AS n FROM gold_items_net WHERE transaction_id IS NOT NULL GROUP BY 1),
+sh AS (SELECT order_id, count(*) AS n FROM gold_shipments WHERE order_id IS NOT NULL GROUP BY 1),
+rt AS (SELECT order_id, count(*) AS n FROM gold_returns_flagged WHERE order_id IS NOT NULL GROUP BY 1),
+ids AS (SELECT order_id FROM it UNION SELECT order_id FROM sh UNION SELECT order_id FROM rt),
+j AS (SELECT ids.order_id, CAST(coalesce(it.n, 0) AS BIGINT) AS item_lines,
+             CAST(coalesce(sh.n, 0) AS BIGINT) AS shipments, CAST(coalesce(rt.n, 0) AS BIGINT) AS returns
+      FROM ids LEFT JOIN it USING (order_id) LEFT JOIN sh USING (order_id) LEFT JOIN rt USING (order_id))
+SELECT order_id, item_lines, shipments, returns,
+    CASE WHEN item_lines > 0 AND shipments = 0 THEN 1 ELSE 0 END AS unshipped,
+    CASE WHEN shipments > 0 AND item_lines = 0 THEN 1 ELSE 0 END AS orphan_shipment,
+    CASE WHEN returns > 0 AND item_lines = 0 THEN 1 ELSE 0 END AS orphan_return
+FROM j
+"""
+
+_WITH_PRODUCTS = ", " + DIM_PRODUCTS_SQL_CTE
+
+# DuckDB statement of ``return_rate_by_category``.
+RETURN_RATE_BY_CATEGORY_SQL = _ALL + _WITH_PRODUCTS + """
+, s AS (SELECT p.category_code, count(*) AS n FROM gold_items_net g
+        LEFT JOIN dim_products p ON g.product_id = p.product_id GROUP BY 1),
+r AS (SELECT p.category_code, count(*) AS n FROM gold_returns_flagged g
+      LEFT JOIN dim_products p ON g.product_id = p.product_id WHERE g.product_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.category_code, r.category_code) AS category_code,
+    CAST(coalesce(s.n, 0) AS BIGINT) AS sold_lines, CAST(coalesce(r.n, 0) AS BIGINT) AS returned_lines,
+    CASE WHEN coalesce(s.n, 0) > 0 THEN coalesce(r.n, 0) / s.n END AS return_rate
+FROM s FULL OUTER JOIN r ON s.category_code IS NOT DISTINCT FROM r.category_code
+"""
+
+# DuckDB statement of ``top_products_per_category_month``.
+TOP_PRODUCTS_PER_CATEGORY_MONTH_SQL = items.GOLD_ITEMS_SQL_CTE + _WITH_PRODUCTS + """
+, per AS (SELECT product_id, strftime(transaction_date, '%Y-%m') AS month, sum(quantity) AS units
+          FROM gold_items_net WHERE transaction_date IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2),
+cat AS (SELECT per.*, p.category_code FROM per LEFT JOIN dim_products p ON per.product_id = p.product_id)
+SELECT category_code, month, CAST(rank_no AS INTEGER) AS rank_no, product_id, CAST(units AS BIGINT) AS units
+FROM (SELECT *, row_number() OVER (PARTITION BY category_code, month ORDER BY units DESC, product_id) AS rank_no
+      FROM cat) WHERE rank_no <= 5
+"""

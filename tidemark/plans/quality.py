@@ -342,3 +342,206 @@ def infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of the audits and validations above.
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+_QTY_SQL = (
+    "CASE WHEN lower({c}) = 'two' THEN 2 WHEN regexp_matches(" + _TRIM + ", '^[+-]?[0-9]+$') "
+    "THEN TRY_CAST(" + _TRIM + " AS INTEGER) END"
+)
+_BAD_TAX_SQL = "(tax_amount IS NOT NULL AND NOT coalesce(regexp_matches(" + _TRIM.format(c="tax_amount") + ", " + _DEC + "), false))"
+_DATE_OK = "(regexp_matches(" + _TRIM + ", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_CAST(" + _TRIM + " AS DATE) IS NOT NULL)"
+_TS_OK = (
+    "(regexp_matches(" + _TRIM + ", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$') "
+    "AND TRY_CAST(replace(" + _TRIM + ", 'T', ' ') AS TIMESTAMP) IS NOT NULL)"
+)
+
+VALIDATE_ORDER_ITEMS_SQL = f"""
+SELECT DISTINCT source_file, line_no, order_id, item_seq,
+    CASE WHEN order_id IS NULL OR item_seq IS NULL THEN 'missing_key'
+         WHEN dt IS NULL THEN 'missing_date'
+         WHEN ({_QTY_SQL.format(c='quantity')}) IS NULL THEN 'bad_quantity'
+         WHEN unit_price IS NULL OR NOT regexp_matches(unit_price, '[0-9]') THEN 'bad_unit_price'
+         WHEN {_BAD_TAX_SQL} THEN 'bad_tax' END AS reject_reason
+FROM order_item_feed WHERE reject_reason IS NOT NULL
+"""
+
+VALIDATE_RETURNS_SQL = f"""
+SELECT DISTINCT source_file, line_no, order_id,
+    CASE WHEN order_id IS NULL THEN 'missing_order_id'
+         WHEN NOT coalesce({_DATE_OK.format(c='order_dt')}, false) THEN 'bad_order_dt'
+         WHEN NOT coalesce({_TS_OK.format(c='return_ts')}, false) THEN 'bad_return_ts'
+         WHEN reason IS NULL OR {_TRIM.format(c='reason')} = '' THEN 'missing_reason' END AS reject_reason
+FROM return_feed WHERE reject_reason IS NOT NULL
+"""
+
+VALIDATE_SHIPMENTS_SQL = f"""
+SELECT DISTINCT source_file, line_no, shipment_id,
+    CASE WHEN shipment_id IS NULL OR order_id IS NULL THEN 'missing_key'
+         WHEN NOT coalesce({_DATE_OK.format(c='order_dt')}, false) THEN 'bad_order_dt'
+         WHEN carrier IS NULL OR {_TRIM.format(c='carrier')} = '' THEN 'missing_carrier' END AS reject_reason
+FROM shipment_feed WHERE reject_reason IS NOT NULL
+"""
+
+RESCUE_BAD_VALUES_SQL = f"""
+SELECT DISTINCT ON (source_file, line_no) source_file, line_no,
+    list_filter([CASE WHEN gift_wrap IS NOT NULL THEN 'gift_wrap' END,
+                 CASE WHEN {_BAD_TAX_SQL} THEN 'tax_amount' END], lambda x: x IS NOT NULL) AS rescued_columns,
+    CASE WHEN {_BAD_TAX_SQL} THEN tax_amount END AS tax_text, gift_wrap
+FROM order_item_feed WHERE {_BAD_TAX_SQL} OR gift_wrap IS NOT NULL
+"""
+
+QUANTITY_PARSE_AUDIT_SQL = f"""
+SELECT quantity AS raw_quantity, CAST(count(*) AS BIGINT) AS rows,
+    {_QTY_SQL.format(c='quantity')} AS parsed,
+    CASE WHEN quantity IS NOT NULL AND ({_QTY_SQL.format(c='quantity')}) IS NULL THEN 1 ELSE 0 END AS lost
+FROM order_item_feed GROUP BY quantity
+"""
+
+CURRENCY_CODE_AUDIT_SQL = """
+SELECT unit_price_currency AS currency, CAST(count(*) AS BIGINT) AS rows,
+    CASE WHEN unit_price_currency IN ('INR', 'USD', 'GBP', 'AUD', 'SGD') THEN 1 ELSE 0 END AS is_known
+FROM order_item_feed GROUP BY 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(landed_at AS DATE) AS landed_date, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(CASE WHEN date_diff('day', dt, CAST(landed_at AS DATE)) > 2 THEN 1 END) AS BIGINT) AS late_rows,
+    CAST(max(date_diff('day', dt, CAST(landed_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM order_item_feed GROUP BY 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT 'order_items' AS feed, CAST(count(*) AS BIGINT) AS rows,
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM order_item_feed)) AS distinct_rows,
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT order_id, item_seq FROM order_item_feed)) AS distinct_keys,
+    CAST(count(CASE WHEN order_id IS NULL OR item_seq IS NULL THEN 1 END) AS BIGINT) AS null_key_rows
+FROM order_item_feed
+UNION ALL
+SELECT 'returns', CAST(count(*) AS BIGINT),
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM return_feed)),
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT order_id, return_ts FROM return_feed)),
+    CAST(count(CASE WHEN order_id IS NULL OR return_ts IS NULL THEN 1 END) AS BIGINT)
+FROM return_feed
+UNION ALL
+SELECT 'shipments', CAST(count(*) AS BIGINT),
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM shipment_feed)),
+    (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT shipment_id, order_id FROM shipment_feed)),
+    CAST(count(CASE WHEN shipment_id IS NULL OR order_id IS NULL THEN 1 END) AS BIGINT)
+FROM shipment_feed
+"""
+
+KEY_CONFLICT_REPORT_SQL = """
+WITH combos AS (
+    SELECT DISTINCT order_id, item_seq, dt, order_ts, customer_id, product_id, quantity, unit_price,
+        unit_price_currency, discount_pct, tax_amount, channel, coupon_code, gift_wrap
+    FROM order_item_feed
+), per AS (
+    SELECT order_id, item_seq, CAST(count(*) AS BIGINT) AS versions,
+        list_filter([
+            CASE WHEN count(DISTINCT channel) + max(CASE WHEN channel IS NULL THEN 1 ELSE 0 END) > 1 THEN 'channel' END,
+            CASE WHEN count(DISTINCT coupon_code) + max(CASE WHEN coupon_code IS NULL THEN 1 ELSE 0 END) > 1 THEN 'coupon_code' END,
+            CASE WHEN count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'customer_id' END,
+            CASE WHEN count(DISTINCT discount_pct) + max(CASE WHEN discount_pct IS NULL THEN 1 ELSE 0 END) > 1 THEN 'discount_pct' END,
+            CASE WHEN count(DISTINCT dt) + max(CASE WHEN dt IS NULL THEN 1 ELSE 0 END) > 1 THEN 'dt' END,
+            CASE WHEN count(DISTINCT gift_wrap) + max(CASE WHEN gift_wrap IS NULL THEN 1 ELSE 0 END) > 1 THEN 'gift_wrap' END,
+            CASE WHEN count(DISTINCT order_ts) + max(CASE WHEN order_ts IS NULL THEN 1 ELSE 0 END) > 1 THEN 'order_ts' END,
+            CASE WHEN count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'product_id' END,
+            CASE WHEN count(DISTINCT quantity) + max(CASE WHEN quantity IS NULL THEN 1 ELSE 0 END) > 1 THEN 'quantity' END,
+            CASE WHEN count(DISTINCT tax_amount) + max(CASE WHEN tax_amount IS NULL THEN 1 ELSE 0 END) > 1 THEN 'tax_amount' END,
+            CASE WHEN count(DISTINCT unit_price) + max(CASE WHEN unit_price IS NULL THEN 1 ELSE 0 END) > 1 THEN 'unit_price' END,
+            CASE WHEN count(DISTINCT unit_price_currency) + max(CASE WHEN unit_price_currency IS NULL THEN 1 ELSE 0 END) > 1 THEN 'unit_price_currency' END
+        ], lambda x: x IS NOT NULL) AS changed_columns
+    FROM combos GROUP BY 1, 2 HAVING count(*) >= 2
+), times AS (
+    SELECT order_id, item_seq, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+    FROM order_item_feed GROUP BY 1, 2
+)
+SELECT p.order_id, p.item_seq, versions, changed_columns, first_landed_at, last_landed_at
+FROM per p JOIN times t ON p.order_id IS NOT DISTINCT FROM t.order_id AND p.item_seq IS NOT DISTINCT FROM t.item_seq
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH c AS (SELECT customer_id AS value, count(*) AS rows FROM order_item_feed GROUP BY 1),
+p AS (SELECT product_id AS value, count(*) AS rows FROM order_item_feed GROUP BY 1),
+t AS (SELECT count(*) AS total FROM order_item_feed)
+SELECT 'customer_id' AS column_name, CAST(rank_no AS INTEGER) AS rank_no, value, CAST(rows AS BIGINT) AS rows, rows / total AS share
+FROM (SELECT *, row_number() OVER (ORDER BY rows DESC, value NULLS FIRST) AS rank_no FROM c), t WHERE rank_no <= 5
+UNION ALL
+SELECT 'product_id', CAST(rank_no AS INTEGER), value, CAST(rows AS BIGINT), rows / total
+FROM (SELECT *, row_number() OVER (ORDER BY rows DESC, value NULLS FIRST) AS rank_no FROM p), t WHERE rank_no <= 5
+"""
+
+ORPHAN_PRODUCT_REFERENCES_SQL = """
+WITH it AS (SELECT product_id, count(*) AS n FROM order_item_feed WHERE product_id IS NOT NULL GROUP BY 1),
+rt AS (SELECT product_id, count(*) AS n FROM return_feed WHERE product_id IS NOT NULL GROUP BY 1),
+ids AS (SELECT product_id FROM it UNION SELECT product_id FROM rt)
+SELECT ids.product_id, CAST(coalesce(it.n, 0) AS BIGINT) AS item_rows, CAST(coalesce(rt.n, 0) AS BIGINT) AS return_rows
+FROM ids LEFT JOIN it USING (product_id) LEFT JOIN rt USING (product_id)
+WHERE ids.product_id NOT IN (SELECT product_id FROM product_master WHERE product_id IS NOT NULL)
+"""
+
+ORPHAN_CUSTOMER_REFERENCES_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS item_rows, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM order_item_feed
+WHERE customer_id NOT IN (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL)
+GROUP BY 1
+"""
+
+_PRICE_SQL = r"""CASE WHEN regexp_matches(regexp_replace(price, '[$,\s]', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+             THEN TRY_CAST(regexp_replace(price, '[$,\s]', '', 'g') AS DECIMAL(18,2)) END"""
+
+BRAND_CATEGORY_MISMATCH_SQL = f"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn
+                            FROM product_master) WHERE rn = 1 AND brand_code IS NOT NULL)
+SELECT c.product_id, c.brand_code, c.category_code AS product_category, b.category_code AS brand_category,
+    CASE WHEN b.brand_code IS NULL THEN 'unknown_brand' ELSE 'category_mismatch' END AS issue
+FROM cur c LEFT JOIN brand_master b ON c.brand_code = b.brand_code
+WHERE b.brand_code IS NULL OR c.category_code IS DISTINCT FROM b.category_code
+"""
+
+PRICE_CHANGE_REPORT_SQL = f"""
+WITH v AS (SELECT product_id, updated_at, {_PRICE_SQL} AS price FROM product_master),
+l AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY updated_at) AS old_price,
+             row_number() OVER (PARTITION BY product_id ORDER BY updated_at) AS n FROM v)
+SELECT product_id, updated_at AS changed_at, old_price, price AS new_price
+FROM l WHERE n > 1 AND old_price IS DISTINCT FROM price
+"""
+
+CUSTOMER_ADDRESS_CHANGES_SQL = """
+WITH l AS (
+    SELECT customer_id, updated_at,
+        row_number() OVER w AS n,
+        list_filter([
+            CASE WHEN country_code IS DISTINCT FROM lag(country_code) OVER w THEN 'country_code' END,
+            CASE WHEN shipping_address IS DISTINCT FROM lag(shipping_address) OVER w THEN 'shipping_address' END,
+            CASE WHEN shipping_city IS DISTINCT FROM lag(shipping_city) OVER w THEN 'shipping_city' END,
+            CASE WHEN shipping_postcode IS DISTINCT FROM lag(shipping_postcode) OVER w THEN 'shipping_postcode' END,
+            CASE WHEN shipping_state IS DISTINCT FROM lag(shipping_state) OVER w THEN 'shipping_state' END
+        ], lambda x: x IS NOT NULL) AS changed_fields
+    FROM customer_master WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at))
+SELECT customer_id, updated_at AS changed_at, changed_fields FROM l WHERE n > 1 AND len(changed_fields) > 0
+"""
+
+LATEST_ORDER_ITEMS_SQL = items.GOLD_ITEMS_SQL_CTE.replace(
+    "ORDER BY landed_at, source_file, line_no", "ORDER BY landed_at DESC, source_file DESC, line_no DESC"
+).replace("lower(coupon_code) AS coupon_code", "lower(coupon_code) AS coupon_code, source_file, line_no") + """
+SELECT order_id, item_seq, dt, customer_id, product_id, quantity, unit_price, unit_price_currency,
+    discount_pct, tax_amount, channel, coupon_code, source_file AS file_path, line_no
+FROM silver_items
+"""
+
+_DEC_TEXT = r"regexp_replace({c}, '[^0-9.\-]', '', 'g')"
+_DEC_PARSE = (
+    "CASE WHEN regexp_matches(" + _DEC_TEXT + ", " + _DEC + ") THEN CAST(TRY_CAST(" + _DEC_TEXT
+    + " AS DECIMAL(38,10)) AS DOUBLE) END"
+)
+
+SILVER_ORDER_ITEMS_DECIMAL_SQL = f"""
+SELECT order_id, item_seq, unit_price AS raw_unit_price, {_DEC_PARSE.format(c='unit_price')} AS unit_price,
+    discount_pct AS raw_discount_pct, {_DEC_PARSE.format(c='discount_pct')} AS discount_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, item_seq ORDER BY landed_at, source_file, line_no) AS rn
+      FROM order_item_feed) WHERE rn = 1
+"""
