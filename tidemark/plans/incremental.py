@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.plans import items, returns, shipments, summary
 from tidemark.plans.pipeline import Lakehouse
 from tidemark.sources.feeds import ITEMS, ORDER_ITEMS, RETURN_LINES, RETURNS, SHIPMENT_LINES, SHIPMENTS
+from tidemark.streaming.runner import append_sink, stream_table
+from tidemark.streaming.totals import daily_sales_totals, hourly_orders
 from tidemark.workspace import new_run_folder
 
 
@@ -121,3 +123,27 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = _lakehouse(spark, "nightly_refresh")
     lh.nightly(source_dir, source_dir, source_dir, _glob(ITEMS), _glob(RETURNS), _glob(SHIPMENTS))
     return summary.sort_summary(summary.as_report(lh.summary_table().read()))
+
+
+def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales totals kept in streaming state over the deduplicated item stream."""
+    lh = _lakehouse(spark, "stream_daily_sales_totals")
+    lh.ingest(ORDER_ITEMS, source_dir, _glob(ITEMS))
+    lh.refine_items()
+    table = summary.summary_table(spark, f"{lh.root}/gold/stream_daily_totals")
+    daily_sales_totals(
+        lh.silver(ORDER_ITEMS).change_stream(), table, lh.checkpoint("stream_daily_totals"),
+        name="stream_daily_totals",
+    )
+    return summary.sort_summary(summary.as_report(table.read()))
+
+
+def stream_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per closed hour of order time, from the bronze item stream (two-day watermark)."""
+    lh = _lakehouse(spark, "stream_hourly_orders")
+    lh.ingest(ORDER_ITEMS, source_dir, _glob(ITEMS))
+    out = f"{lh.root}/gold/hourly_orders"
+    append_sink(
+        hourly_orders(stream_table(spark, lh.bronze_path(ORDER_ITEMS))), out, lh.checkpoint("hourly_orders")
+    )
+    return spark.read.parquet(out)

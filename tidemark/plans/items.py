@@ -72,8 +72,11 @@ def clean(bronze: DataFrame, clock=None, price_mode: str = "digits") -> DataFram
     )
 
 
-def enrich(silver: DataFrame) -> DataFrame:
-    """Gold sales lines from silver rows; money stays exact decimal."""
+def enrich(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gold sales lines from silver rows; money stays exact decimal.
+
+    Columns named in ``keep`` are passed through after the gold columns.
+    """
     gross = gross_amount("quantity", "unit_price")
     disc = discount_amount(gross, "discount_pct")
     tax = F.col("tax_amount").cast(MONEY)
@@ -92,6 +95,7 @@ def enrich(silver: DataFrame) -> DataFrame:
         disc.alias("total_discount_amount"),
         tax.alias("tax_amount"),
         net_amount(gross, disc, tax).alias("net_amount"),
+        *keep,
     )
 
 

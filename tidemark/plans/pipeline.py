@@ -57,6 +57,12 @@ def glob_regex(pattern: str) -> str:
     return f"(^|/){body}$"
 
 
+def enrich_changes(changes: DataFrame, keys, enrich) -> DataFrame:
+    """Gold rows from silver change rows: inserts and post-images, newest per key."""
+    newest = newest_change_per_key(current_images(changes), keys)
+    return enrich(drop_change_columns(newest))
+
+
 @dataclass
 class Lakehouse:
     """Paths and stages of one lakehouse below ``root`` (shared storage)."""
@@ -120,27 +126,38 @@ class Lakehouse:
             name="silver_order_items", mode="insert_new",
         )
 
-    def refine_returns(self) -> None:
-        silver = self.silver(RETURN_LINES)
-        seen = self.seen_return_lines()
+    def refine_returns_batch(self, batch: DataFrame, txn: str) -> None:
+        """Silver returns for one batch of bronze rows.
+
+        Raw (order_id, order_dt, return_ts) triples seen before are dropped:
+        their state is a keyed table of the triples, whose change rows for
+        ``txn`` name exactly the fresh triples, so a retried batch finds the
+        same fresh lines.  The rest are parsed and reduced to the last arrival
+        per (order_id, return_ts), then upserted.
+        """
+        first = first_per_key(batch, returns.RAW_KEYS, BRONZE_ARRIVAL)
+        done = self.seen_return_lines().commit(first.select(*returns.RAW_KEYS), txn=txn, mode="insert_new")
+        if done.version is None:
+            return
+        fresh_keys = (
+            self.seen_return_lines().changes_of(done.version)
+            .where(F.col(CHANGE_TYPE) == INSERT)
+            .select(*returns.RAW_KEYS)
+        )
+        cond = None
+        for k in returns.RAW_KEYS:
+            c = first[k].eqNullSafe(fresh_keys[k])
+            cond = c if cond is None else cond & c
+        fresh = first.join(fresh_keys, cond, "left_semi")
+        self.silver(RETURN_LINES).commit(
+            returns.latest_per_key(returns.clean(fresh)), txn=txn, mode="upsert"
+        )
 
+    def refine_returns(self) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
-            txn = f"silver_returns:{batch_id}"
             batch.persist()
             try:
-                first = first_per_key(batch, returns.RAW_KEYS, BRONZE_ARRIVAL)
-                done = seen.commit(first.select(*returns.RAW_KEYS), txn=txn, mode="insert_new")
-                if done.version is None:
-                    return
-                fresh_keys = seen.changes_of(done.version).where(F.col(CHANGE_TYPE) == INSERT)
-                fresh_keys = fresh_keys.select(*returns.RAW_KEYS)
-                cond = None
-                for k in returns.RAW_KEYS:
-                    c = first[k].eqNullSafe(fresh_keys[k])
-                    cond = c if cond is None else cond & c
-                fresh = first.join(fresh_keys, cond, "left_semi")
-                cleaned = returns.clean(fresh)
-                silver.commit(returns.latest_per_key(cleaned), txn=txn, mode="upsert")
+                self.refine_returns_batch(batch, f"silver_returns:{batch_id}")
             finally:
                 batch.unpersist()
 
@@ -162,8 +179,7 @@ class Lakehouse:
     # ------------------------------------------------------------------ gold
     def _enrich(self, feed: Feed, keys, enrich, name: str) -> None:
         def prepare(batch: DataFrame) -> DataFrame:
-            newest = newest_change_per_key(current_images(batch), keys)
-            return enrich(drop_change_columns(newest))
+            return enrich_changes(batch, keys, enrich)
 
         upsert_sink(
             self.silver(feed).change_stream(), self.gold(feed), self.checkpoint(name), prepare,
