@@ -44,7 +44,6 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("txn", T.StringType()),
         T.StructField("state", T.StringType()),
         T.StructField("at", T.TimestampType()),
-        T.StructField("rows", T.LongType()),
     ]
 )
 
@@ -114,8 +113,8 @@ class KeyedTable:
         except AnalysisException:
             return []
 
-    def _append_log(self, version: int, txn: str, state: str, rows: int | None = None) -> None:
-        rec = [(version, txn, state, _dt.datetime.now(_dt.timezone.utc), rows)]
+    def _append_log(self, version: int, txn: str, state: str) -> None:
+        rec = [(version, txn, state, _dt.datetime.now(_dt.timezone.utc))]
         self.spark.createDataFrame(rec, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path
         )
@@ -202,6 +201,7 @@ class KeyedTable:
         ``mode='upsert'``: matched keys take every source value (pre- and
         post-image rows), new keys are inserted.  ``mode='insert_new'``: only
         keys the table does not hold are written (first arrival wins for good).
+        An empty batch commits nothing.
         """
         log = self._log()
         done = [r.version for r in log if r.txn == txn and r.state == "committed"]
@@ -210,31 +210,31 @@ class KeyedTable:
         committed = {r.version for r in log if r.state == "committed"}
         staged = {r.version: r.txn for r in log if r.state == "staged" and r.version not in committed}
         for version in sorted(staged):
-            self._apply(version, first=not committed)
+            self._apply(version, first=not committed, touched=None)
             self._append_log(version, staged[version], "committed")
             committed.add(version)
             if staged[version] == txn:
                 return CommitResult(version, False)
-        if source.isEmpty():
+        src = self._with_part(source)
+        touched = [r[PART] for r in src.select(PART).distinct().collect()]
+        if not touched:
             return CommitResult(None, True)
         version = max([r.version for r in log], default=-1) + 1
         first = not committed
-        rows = self._stage(source, version, mode, first, at)
-        self._append_log(version, txn, "staged", rows)
-        self._apply(version, first=first)
-        self._append_log(version, txn, "committed", rows)
+        self._stage(src, version, mode, first, at, touched)
+        self._append_log(version, txn, "staged")
+        self._apply(version, first=first, touched=touched)
+        self._append_log(version, txn, "committed")
         return CommitResult(version, False)
 
-    def _stage(self, source: DataFrame, version: int, mode: str, first: bool, at) -> int:
+    def _stage(self, src: DataFrame, version: int, mode: str, first: bool, at, touched: list) -> None:
+        """Compute the change rows of a batch against the touched partitions and store them."""
         at = at or _dt.datetime.now(_dt.timezone.utc)
-        src = self._with_part(source)
         cols = src.columns
         if first:
             changes = src.withColumn(CHANGE_TYPE, F.lit(INSERT))
         else:
-            target = self._read_with_part()
-            touched = [r[PART] for r in src.select(PART).distinct().collect()]
-            target = target.where(F.col(PART).isin(touched)).select(*cols)
+            target = self._read_with_part().where(F.col(PART).isin(touched)).select(*cols)
             if mode == "insert_new":
                 changes = src.join(target, self._cond(src, target), "left_anti").withColumn(
                     CHANGE_TYPE, F.lit(INSERT)
@@ -244,11 +244,10 @@ class KeyedTable:
             else:
                 raise ValueError(f"unknown commit mode {mode!r}")
         changes = changes.withColumn(COMMIT_TS, F.lit(at).cast("timestamp"))
-        out = f"{self.changes_path}/{COMMIT_VERSION}={version}"
-        changes.write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out).count()
+        changes.write.mode("overwrite").parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
 
-    def _apply(self, version: int, first: bool) -> None:
+    def _apply(self, version: int, first: bool, touched: list | None) -> None:
+        """Rewrite the partitions a staged version touches with its post-images."""
         chg = self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
         post = chg.where(F.col(CHANGE_TYPE).isin(INSERT, POST)).drop(CHANGE_TYPE, COMMIT_TS)
         if first:
@@ -259,7 +258,8 @@ class KeyedTable:
                 .parquet(self.data_path)
             )
             return
-        touched = self._touched(version)
+        if touched is None:
+            touched = self._touched(version)
         if not touched:
             return
         current = self._read_with_part().where(F.col(PART).isin(touched))
