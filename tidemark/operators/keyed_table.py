@@ -180,9 +180,12 @@ class KeyedTable:
             return df.withColumn(PART, F.lit(0).cast("bigint"))
         return df.withColumn(PART, F.coalesce(self.partition_by(df).cast("bigint"), F.lit(-1)))
 
+    def _changes_of_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
+
     def _touched(self, version: int) -> list[int]:
         rows = (
-            self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
+            self._changes_of_version(version)
             .select(PART)
             .distinct()
             .collect()
@@ -216,12 +219,19 @@ class KeyedTable:
             if staged[version] == txn:
                 return CommitResult(version, False)
         src = self._with_part(source)
-        touched = [r[PART] for r in src.select(PART).distinct().collect()]
-        if not touched:
-            return CommitResult(None, True)
         version = max([r.version for r in log], default=-1) + 1
         first = not committed
-        self._stage(src, version, mode, first, at, touched)
+        if first:
+            touched = None
+            self._stage(src, version, mode, first, at, touched)
+            if self._changes_of_version(version).count() == 0:
+                return CommitResult(None, True)
+        else:
+            # the partitions the batch touches; only its key columns are computed here
+            touched = [r[PART] for r in src.select(PART).distinct().collect()]
+            if not touched:
+                return CommitResult(None, True)
+            self._stage(src, version, mode, first, at, touched)
         self._append_log(version, txn, "staged")
         self._apply(version, first=first, touched=touched)
         self._append_log(version, txn, "committed")
@@ -251,12 +261,7 @@ class KeyedTable:
         chg = self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
         post = chg.where(F.col(CHANGE_TYPE).isin(INSERT, POST)).drop(CHANGE_TYPE, COMMIT_TS)
         if first:
-            (
-                post.repartition(PART)
-                .write.mode("overwrite")
-                .partitionBy(PART)
-                .parquet(self.data_path)
-            )
+            _by_partition(post).write.mode("overwrite").partitionBy(PART).parquet(self.data_path)
             return
         if touched is None:
             touched = self._touched(version)
@@ -268,7 +273,7 @@ class KeyedTable:
         kept = current.join(post, self._cond(current, post), "left_anti")
         new = kept.unionByName(post)
         (
-            new.repartition(PART)
+            _by_partition(new)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PART)
@@ -284,15 +289,20 @@ class KeyedTable:
         """
         rebuilt = rebuild_from_change_rows(self.changes(), self.keys)
         with_part = self._with_part(rebuilt)
-        (
-            with_part.repartition(PART)
-            .write.mode("overwrite")
-            .partitionBy(PART)
-            .parquet(self.data_path)
-        )
+        _by_partition(with_part).write.mode("overwrite").partitionBy(PART).parquet(self.data_path)
         return self.read()
 
 
+def _by_partition(df: DataFrame) -> DataFrame:
+    """Group rows by table partition before a write, splitting oversized ones.
+
+    The rebalance hint lets adaptive execution cut a large partition across
+    several tasks and merge small ones, so files stay reasonably sized and a
+    big partition is not written by a single task.
+    """
+    return df.hint("rebalance", PART)
+
+
 def current_images(changes: DataFrame) -> DataFrame:
     """Insert and post-image change rows; pre-images (and deletes) are ignored."""
     return changes.where(F.col(CHANGE_TYPE).isin(INSERT, POST))

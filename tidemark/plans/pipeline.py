@@ -135,7 +135,13 @@ class Lakehouse:
         same fresh lines.  The rest are parsed and reduced to the last arrival
         per (order_id, return_ts), then upserted.
         """
-        first = first_per_key(batch, returns.RAW_KEYS, BRONZE_ARRIVAL)
+        first = first_per_key(batch, returns.RAW_KEYS, BRONZE_ARRIVAL).persist()
+        try:
+            self._refine_fresh_returns(first, txn)
+        finally:
+            first.unpersist()
+
+    def _refine_fresh_returns(self, first: DataFrame, txn: str) -> None:
         done = self.seen_return_lines().commit(first.select(*returns.RAW_KEYS), txn=txn, mode="insert_new")
         if done.version is None:
             return
@@ -155,11 +161,7 @@ class Lakehouse:
 
     def refine_returns(self) -> None:
         def each(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                self.refine_returns_batch(batch, f"silver_returns:{batch_id}")
-            finally:
-                batch.unpersist()
+            self.refine_returns_batch(batch, f"silver_returns:{batch_id}")
 
         run_available(
             stream_table(self.spark, self.bronze_path(RETURN_LINES)).writeStream.foreachBatch(each),

@@ -323,15 +323,24 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy:
     )
 
 
-def approx_distinct_customers_daily(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per (date_id, currency), HyperLogLog++.
+def daily_customer_sketches(gold: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of buying customers per (date_id, currency).
 
-    A sketch per group is built map-side and merged, so no group's customer
-    set is ever gathered in one place.
+    Sketches are built map-side and merged, so no group's customer set is
+    gathered in one place; stored, they roll up to weeks or months with
+    ``hll_union_agg`` without rereading the facts.  Small groups are counted
+    exactly (the sketch keeps individual hashes until it fills).
     """
-    gold = _gold(spark, source_dir).where(F.col("transaction_date").isNotNull())
-    return gold.groupBy("date_id", F.col("unit_price_currency").alias("currency")).agg(
-        _dbl(F.approx_count_distinct("customer_id", rsd)).alias("approx_customers")
+    return gold.where(F.col("transaction_date").isNotNull()).groupBy(
+        "date_id", F.col("unit_price_currency").alias("currency")
+    ).agg(F.hll_sketch_agg("customer_id", lg_k).alias("customers_sketch"))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per (date_id, currency), about 1% error at lg_k 14."""
+    sketches = daily_customer_sketches(_gold(spark, source_dir), lg_k)
+    return sketches.select(
+        "date_id", "currency", _dbl(F.hll_sketch_estimate("customers_sketch")).alias("approx_customers")
     )
 
 

@@ -93,18 +93,25 @@ def rescue_columns(
     The row is always kept.  ``_rescued_data`` is NULL when nothing was
     rescued, else a JSON object from column name to the original text.
     """
-    entries = []
+    fields = []
+    flags = []
     typed_cols = {}
     for name, dtype in typed:
         raw = F.col(name)
         value = fits(raw, dtype)
         typed_cols[name] = value
-        entries += [F.lit(name), F.when(raw.isNotNull() & value.isNull(), raw)]
+        bad = raw.isNotNull() & value.isNull()
+        fields.append(F.when(bad, raw).alias(name))
+        flags.append(bad)
     for name in extra:
-        entries += [F.lit(name), F.col(name).cast("string")]
-    if entries:
-        m = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
-        rescued = F.when(F.size(m) > 0, F.to_json(m))
+        fields.append(F.col(name).cast("string").alias(name))
+        flags.append(F.col(name).isNotNull())
+    if fields:
+        # to_json leaves out NULL fields, so only rescued columns appear
+        any_rescued = flags[0]
+        for f in flags[1:]:
+            any_rescued = any_rescued | f
+        rescued = F.when(any_rescued, F.to_json(F.struct(*fields)))
     else:
         rescued = F.lit(None).cast("string")
     out = df.withColumn(RESCUED, rescued)
