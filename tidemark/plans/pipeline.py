@@ -38,7 +38,7 @@ from tidemark.operators.keyed_table import (
 )
 from tidemark.plans import items, returns, shipments, summary
 from tidemark.sources.feeds import BRONZE_ARRIVAL, ORDER_ITEMS, RETURN_LINES, SHIPMENT_LINES, Feed
-from tidemark.sources.landing import landed_stream
+from tidemark.sources.landing import csv_landed_stream, landed_stream
 from tidemark.streaming.runner import append_sink, pin_schema, run_available, stream_table, upsert_sink
 
 DEFAULT_RANGE = 1_000_000
@@ -99,15 +99,25 @@ class Lakehouse:
         return summary.summary_table(self.spark, f"{self.root}/gold/daily_summary")
 
     # ---------------------------------------------------------------- bronze
-    def ingest(self, feed: Feed, landing: str, file_glob: str = "*", source_glob: str | None = None) -> None:
+    def ingest(
+        self, feed: Feed, landing: str, file_glob: str = "*", source_glob: str | None = None,
+        fmt: str = "parquet", landing_root: str | None = None,
+    ) -> None:
         """Append newly landed lines of ``feed`` to its bronze table.
 
         ``file_glob`` selects landing files by name; ``source_glob`` selects
-        landed lines by the name of the file they were landed in.
+        landed lines by the name of the file they were landed in.  ``fmt`` is
+        'parquet' for landed-line records or 'csv' for plain CSV files with a
+        header, whose lineage paths are made relative to ``landing_root``.
         """
         ckpt = self.checkpoint(f"bronze_{feed.name}")
         schema = pin_schema(self.spark, ckpt, feed.schema)
-        stream = landed_stream(self.spark, landing, schema, file_glob)
+        if fmt == "csv":
+            stream = csv_landed_stream(self.spark, landing, schema, file_glob, landing_root)
+        elif fmt == "parquet":
+            stream = landed_stream(self.spark, landing, schema, file_glob)
+        else:
+            raise ValueError(f"unknown landing format {fmt!r}")
         if source_glob is not None:
             stream = stream.where(F.col("source_file").rlike(glob_regex(source_glob)))
         append_sink(_TO_BRONZE[feed.name](stream), self.bronze_path(feed), ckpt)

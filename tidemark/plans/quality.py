@@ -23,6 +23,7 @@ from tidemark.functions import (
 from tidemark.plans import items
 from tidemark.plans.dimensions import current_versions, dim_products_frame, parse_master_price
 from tidemark.sources.inference import infer_column_types
+from tidemark.workspace import new_run_folder
 from tidemark.sources.feeds import (
     BRANDS,
     CUSTOMERS,
@@ -86,22 +87,44 @@ def enforce_contract(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[D
     return _split(df, checks)
 
 
+def write_checked(df: DataFrame, checks: list[tuple[str, Column]], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid rows and the quarantine (with reasons) in one pass over the input.
+
+    Rows land in ``folder/valid`` or ``folder/quarantine`` by one partitioned
+    write; the two tables are returned as DataFrames read back from storage.
+    """
+    tagged = df.withColumn("reject_reason", _first_failure(checks)).withColumn(
+        "_table", F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    )
+    tagged.write.mode("overwrite").partitionBy("_table").parquet(folder)
+    spark = df.sparkSession
+    valid = spark.read.parquet(f"{folder}/_table=valid").drop("reject_reason")
+    rejected = spark.read.parquet(f"{folder}/_table=quarantine")
+    return valid, rejected
+
+
+def _validate(spark, source_dir, table, checks, name, columns) -> DataFrame:
+    folder = new_run_folder(spark, name)
+    _, rejected = write_checked(read_table(spark, source_dir, table), checks, folder)
+    return rejected.select(*columns, "reject_reason").distinct()
+
+
 def validate_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined order-item lines (exact copies once) with the first failing check."""
-    _, rejected = enforce_contract(read_table(spark, source_dir, ITEMS), item_checks())
-    return rejected.select("source_file", "line_no", "order_id", "item_seq", "reject_reason").distinct()
+    return _validate(spark, source_dir, ITEMS, item_checks(), "validate_order_items",
+                     ["source_file", "line_no", "order_id", "item_seq"])
 
 
 def validate_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined return lines with missing keys, bad dates or times, or no reason."""
-    _, rejected = enforce_contract(read_table(spark, source_dir, RETURNS), return_checks())
-    return rejected.select("source_file", "line_no", "order_id", "reject_reason").distinct()
+    return _validate(spark, source_dir, RETURNS, return_checks(), "validate_returns",
+                     ["source_file", "line_no", "order_id"])
 
 
 def validate_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined shipment lines with missing keys, bad order dates or no carrier."""
-    _, rejected = enforce_contract(read_table(spark, source_dir, SHIPMENTS), shipment_checks())
-    return rejected.select("source_file", "line_no", "shipment_id", "reject_reason").distinct()
+    return _validate(spark, source_dir, SHIPMENTS, shipment_checks(), "validate_shipments",
+                     ["source_file", "line_no", "shipment_id"])
 
 
 def rescue_bad_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,7 +177,11 @@ def late_arrival_report(spark: SparkSession, source_dir: str, late_days: int = 2
 
 
 def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per feed: rows, distinct rows, distinct business keys and rows with a NULL key part."""
+    """Per feed: rows, distinct rows, distinct business keys and rows with a NULL key part.
+
+    One aggregation per feed; the two distinct counts compare whole structs,
+    so NULL fields count as values and the keys compare NULL-equal.
+    """
     parts = []
     for feed in FEEDS:
         df = read_table(spark, source_dir, feed.table)
@@ -162,14 +189,13 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
         null_key = F.lit(False)
         for k in keys:
             null_key = null_key | F.col(k).isNull()
-        totals = df.agg(
+        parts.append(df.agg(
+            F.lit(feed.name).alias("feed"),
             F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+            F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
             F.count(F.when(null_key, 1)).alias("null_key_rows"),
-        )
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        distinct_keys = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-        row = totals.join(distinct_rows).join(distinct_keys)
-        parts.append(row.select(F.lit(feed.name).alias("feed"), "rows", "distinct_rows", "distinct_keys", "null_key_rows"))
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -179,22 +205,23 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
 def key_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item keys landed with two or more distinct value combinations, and which columns differ.
 
-    Distinct (key, values) combinations are formed first, a shuffle that
-    already collapses repeated lines; then each landed column's distinct
-    count per key is taken from those combinations.
+    The first aggregation collapses repeated lines into distinct (key, values)
+    combinations, carrying each one's first and last landing time; the second
+    counts combinations per key and finds the columns that vary.
     """
     df = read_table(spark, source_dir, ITEMS)
     keys = list(items.KEYS)
     landed = [c for c in df.columns if c not in ("source_file", "line_no", "landed_at")]
     values = [c for c in landed if c not in keys]
-    times = df.groupBy(*keys).agg(
-        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at")
+    combos = df.groupBy(*keys, *values).agg(
+        F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last")
     )
-    combos = df.select(*keys, *values).distinct()
     # a column takes more than one value (NULL counting as one) when its
     # least and greatest differ, or when it is NULL on some rows only
     per = combos.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("versions"),
+        F.min("_first").alias("first_landed_at"),
+        F.max("_last").alias("last_landed_at"),
         *[
             (
                 (F.min(c) != F.max(c))
@@ -207,14 +234,7 @@ def key_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array(*[F.when(F.col(f"__d_{c}"), F.lit(c)) for c in sorted(values)]),
         lambda x: x.isNotNull(),
     )
-    out = per.select(*keys, "versions", changed.alias("changed_columns"))
-    cond = None
-    for k in keys:
-        c = out[k].eqNullSafe(times[k])
-        cond = c if cond is None else cond & c
-    return out.join(times, cond).select(
-        out["order_id"], out["item_seq"], "versions", "changed_columns", "first_landed_at", "last_landed_at"
-    )
+    return per.select(*keys, "versions", changed.alias("changed_columns"), "first_landed_at", "last_landed_at")
 
 
 def hot_key_report(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:

@@ -42,6 +42,23 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
+def stream_first_seen(
+    stream: DataFrame, keys: list[str], event_time: str | None = None, delay: str | None = None
+) -> DataFrame:
+    """Keep the first row of each key across all runs of a stream.
+
+    Without ``event_time`` the key state never expires (exact, but it grows
+    with the number of keys).  With ``event_time`` and ``delay`` the state is
+    bounded: a key is forgotten once the watermark passes, so a repeat
+    arriving later than ``delay`` is kept again.  Within one micro-batch the
+    engine keeps an arbitrary row of a key; reduce the batch first where the
+    rows of a key differ.
+    """
+    if event_time is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+
+
 def upsert_sink(
     stream: DataFrame,
     table: KeyedTable,
