@@ -129,7 +129,7 @@ def gold_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # DuckDB statement of the batch views above, used to check them: first
 # arrival per key, silver cleaning, gold measures in exact decimals.  Other
-# reference queries start with this WITH clause and read ``gold_items``.
+# statements start with this WITH clause and read ``gold_items_net``.
 GOLD_ITEMS_SQL_CTE = r"""
 WITH first_lines AS (
     SELECT * FROM (
