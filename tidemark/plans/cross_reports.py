@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import parse_refund
 from tidemark.plans import items, returns, shipments
 from tidemark.plans.dimensions import DIM_PRODUCTS_SQL_CTE, dim_products
 
@@ -124,3 +125,58 @@ SELECT category_code, month, CAST(rank_no AS INTEGER) AS rank_no, product_id, CA
 FROM (SELECT *, row_number() OVER (PARTITION BY category_code, month ORDER BY units DESC, product_id) AS rank_no
       FROM cat) WHERE rank_no <= 5
 """
+
+
+def net_sales_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales, refunded lines and refunds per sales month and currency.
+
+    Returns are matched to the sold lines of the same order and product; both
+    sides are first aggregated to that grain, so the join moves one row per
+    (order, product).  Returns that match no sold line carry no currency and
+    are left out.  ``net_after_refunds`` is net sales minus parsed refunds.
+    """
+    sold = items.gold_items(spark, source_dir).where(
+        F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull()
+    ).groupBy(F.col("transaction_id").alias("order_id"), "product_id").agg(
+        F.min(F.date_format("transaction_date", "yyyy-MM")).alias("month"),
+        F.min("unit_price_currency").alias("currency"),
+        F.sum("net_amount").alias("net"),
+    )
+    refunded = returns.gold_returns(spark, source_dir).where(
+        F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    ).groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("returned"), F.sum(parse_refund("refund_amount")).alias("refund")
+    )
+    j = sold.join(refunded, ["order_id", "product_id"], "left")
+    out = j.groupBy("month", "currency").agg(
+        F.sum("net").alias("net_sales"),
+        F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_lines"),
+        F.sum("refund").alias("refund_total"),
+    )
+    return out.select(
+        "month", "currency",
+        F.col("net_sales").cast("double").alias("net_sales"),
+        "returned_lines",
+        F.col("refund_total").cast("double").alias("refund_total"),
+        (F.col("net_sales") - F.coalesce(F.col("refund_total"), F.lit(0))).cast("double").alias("net_after_refunds"),
+    )
+
+
+_REFUND_SQL = r"""CASE WHEN regexp_matches(regexp_replace(regexp_replace(refund_amount, '[,\s]', '', 'g'), '^[$₹]', ''),
+                                '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+       THEN TRY_CAST(regexp_replace(regexp_replace(refund_amount, '[,\s]', '', 'g'), '^[$₹]', '') AS DECIMAL(18,2)) END"""
+
+# DuckDB statement of ``net_sales_after_refunds``.
+NET_SALES_AFTER_REFUNDS_SQL = _ALL + f"""
+, sold AS (SELECT transaction_id AS order_id, product_id, min(strftime(transaction_date, '%Y-%m')) AS month,
+                  min(unit_price_currency) AS currency, sum(net_amount) AS net
+           FROM gold_items_net WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2),
+refunded AS (SELECT order_id, product_id, count(*) AS returned, sum({_REFUND_SQL}) AS refund
+             FROM gold_returns_flagged WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT month, currency, CAST(sum(net) AS DOUBLE) AS net_sales,
+    CAST(coalesce(sum(returned), 0) AS BIGINT) AS returned_lines,
+    CAST(sum(refund) AS DOUBLE) AS refund_total,
+    CAST(sum(net) - coalesce(sum(refund), 0) AS DOUBLE) AS net_after_refunds
+FROM sold LEFT JOIN refunded USING (order_id, product_id)
+GROUP BY 1, 2
+"""

@@ -148,3 +148,26 @@ RETURN_BEFORE_ORDER_SQL = _RET + """
 SELECT order_id, return_ts, order_dt, return_days, is_within_policy
 FROM gold_returns_flagged WHERE return_days < 0
 """
+
+
+def daily_return_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per return date: returns, late returns, parsed refunds and their total."""
+    gold = returns.gold_returns(spark, source_dir).withColumn("_refund", parse_refund("refund_amount"))
+    return gold.groupBy(F.to_date("return_ts").alias("return_date")).agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.sum("is_late_return").cast("bigint").alias("late_returns"),
+        F.count("_refund").alias("refunds_parsed"),
+        F.sum("_refund").cast("double").alias("refund_total"),
+    )
+
+
+DAILY_RETURN_SUMMARY_SQL = _RET + r"""
+SELECT CAST(return_ts AS DATE) AS return_date, CAST(count(*) AS BIGINT) AS returns,
+    CAST(sum(is_late_return) AS BIGINT) AS late_returns,
+    CAST(count(r) AS BIGINT) AS refunds_parsed, CAST(sum(r) AS DOUBLE) AS refund_total
+FROM (SELECT *, CASE WHEN regexp_matches(regexp_replace(regexp_replace(refund_amount, '[,\s]', '', 'g'), '^[$₹]', ''),
+                                         '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                     THEN TRY_CAST(regexp_replace(regexp_replace(refund_amount, '[,\s]', '', 'g'), '^[$₹]', '') AS DECIMAL(18,2)) END AS r
+      FROM gold_returns_flagged)
+GROUP BY 1
+"""
