@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.plans import items, returns, sales, shipments, summary
+from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, finished_months
 from tidemark.plans.pipeline import Lakehouse
 from tidemark.sources.feeds import ITEMS, ORDER_ITEMS, RETURN_LINES, RETURNS, SHIPMENT_LINES, SHIPMENTS, read_table
 from tidemark.workspace import new_run_folder
@@ -110,3 +111,15 @@ def test_rerun_without_new_files_changes_nothing(spark, odd, one_run):
 def test_declared_schema_is_pinned_beside_the_checkpoint(spark, one_run):
     text = spark.read.text(f"{one_run.checkpoint('bronze_order_items')}/_schema").first()[0]
     assert json.loads(text)["fields"][0]["name"] == "dt"
+
+
+def test_backfill_resumes_and_equals_a_full_load(spark, odd):
+    lh = Lakehouse(spark, new_run_folder(spark, "test_backfill"))
+    backfill_returns(spark, odd, lh, stop_after=2)
+    assert len(finished_months(lh)) <= 2
+    backfill_returns(spark, odd, lh)
+    versions = lh.gold(RETURN_LINES).committed_versions()
+    backfill_returns(spark, odd, lh)
+    assert lh.gold(RETURN_LINES).committed_versions() == versions
+    got = lh.gold(RETURN_LINES).read().select(*BACKFILL_COLUMNS)
+    same_rows(got, returns.gold_returns(spark, odd).select(*BACKFILL_COLUMNS))
