@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 from tidemark.plans import items, returns, sales, shipments, summary
 from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, finished_months
 from tidemark.plans.pipeline import Lakehouse
+from tidemark.streaming.totals import daily_sales_totals
 from tidemark.sources.feeds import ITEMS, ORDER_ITEMS, RETURN_LINES, RETURNS, SHIPMENT_LINES, SHIPMENTS, read_table
 from tidemark.workspace import new_run_folder
 
@@ -123,3 +124,16 @@ def test_backfill_resumes_and_equals_a_full_load(spark, odd):
     assert lh.gold(RETURN_LINES).committed_versions() == versions
     got = lh.gold(RETURN_LINES).read().select(*BACKFILL_COLUMNS)
     same_rows(got, returns.gold_returns(spark, odd).select(*BACKFILL_COLUMNS))
+
+
+def test_streaming_totals_survive_restarts_and_waves(spark, odd):
+    lh = Lakehouse(spark, new_run_folder(spark, "test_stream_totals"))
+    table = summary.summary_table(spark, f"{lh.root}/gold/stream_totals")
+    landing = f"{lh.root}/landing/{ITEMS}"
+    for after, before in ((None, CUTOFF), (CUTOFF, None), (None, None)):
+        if (after, before) != (None, None):
+            land(spark, odd, ITEMS, landing, after, before)
+        lh.ingest(ORDER_ITEMS, landing, "*.parquet")
+        lh.refine_items()
+        daily_sales_totals(lh.silver(ORDER_ITEMS).change_stream(), table, lh.checkpoint("stream_totals"), "stream_totals")
+    same_rows(summary.as_report(table.read()), sales.daily_sales_summary(spark, odd))
