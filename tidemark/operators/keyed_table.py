@@ -114,10 +114,13 @@ class KeyedTable:
             return []
 
     def _append_log(self, version: int, txn: str, state: str) -> None:
-        rec = [(version, txn, state, _dt.datetime.now(_dt.timezone.utc))]
-        self.spark.createDataFrame(rec, _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path
+        rec = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("bigint").alias("version"),
+            F.lit(txn).alias("txn"),
+            F.lit(state).alias("state"),
+            F.current_timestamp().alias("at"),
         )
+        rec.write.mode("append").json(self.log_path)
 
     def history(self) -> list[tuple[int, str, str]]:
         """Commit steps recorded so far, oldest first."""
