@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.plans import items, returns, sales, shipments, summary
 from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, finished_months
+from tidemark.plans.incremental import bronze_file_counts
 from tidemark.plans.pipeline import Lakehouse
 from tidemark.streaming.totals import daily_sales_totals
 from tidemark.sources.feeds import ITEMS, ORDER_ITEMS, RETURN_LINES, RETURNS, SHIPMENT_LINES, SHIPMENTS, read_table
@@ -137,3 +138,18 @@ def test_streaming_totals_survive_restarts_and_waves(spark, odd):
         lh.refine_items()
         daily_sales_totals(lh.silver(ORDER_ITEMS).change_stream(), table, lh.checkpoint("stream_totals"), "stream_totals")
     same_rows(summary.as_report(table.read()), sales.daily_sales_summary(spark, odd))
+
+
+def test_bronze_equals_typed_landed_lines(spark, odd, one_run):
+    for feed, table, to_bronze in (
+        (ORDER_ITEMS, ITEMS, items.to_bronze), (RETURN_LINES, RETURNS, returns.to_bronze),
+        (SHIPMENT_LINES, SHIPMENTS, shipments.to_bronze),
+    ):
+        same_rows(one_run.bronze(feed), to_bronze(read_table(spark, odd, table)))
+
+
+def test_processed_file_counts(spark, odd, one_run):
+    got = {r.feed: (r.files, r.rows) for r in bronze_file_counts(one_run).collect()}
+    for feed, table in (("order_items", ITEMS), ("returns", RETURNS), ("shipments", SHIPMENTS)):
+        df = read_table(spark, odd, table)
+        assert got[feed] == (df.select("source_file").distinct().count(), df.count())
