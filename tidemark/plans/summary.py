@@ -91,3 +91,38 @@ def refresh_daily_summary(gold: DataFrame, table: KeyedTable, txn: str, days: in
         totals = daily_totals(trailing_window(gold, anchor, days))
     table.commit(totals.select(*SUMMARY_COLUMNS), txn=txn, mode="upsert")
     return table.read()
+
+
+def stale_groups(current: DataFrame, gold: DataFrame) -> DataFrame:
+    """Summary groups whose stored totals differ from a full recomputation over gold.
+
+    A bounded refresh leaves groups older than its window as they were; this
+    lists them (and groups missing from the summary) with both sets of totals,
+    so an operator can decide when a full rebuild is due.  One aggregation of
+    gold and one NULL-safe full outer join of two small per-group tables.
+    """
+    truth = daily_totals(gold)
+    a = current.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS])
+    b = truth.select(*[F.col(c).alias(f"t_{c}") for c in SUMMARY_COLUMNS])
+    cond = a["s_date_id"].eqNullSafe(b["t_date_id"]) & a["s_currency"].eqNullSafe(b["t_currency"])
+    j = a.join(b, cond, "full_outer")
+    differs = F.lit(False)
+    for c in SUMMARY_COLUMNS[2:]:
+        differs = differs | ~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}"))
+    status = (
+        F.when(F.col("t_date_id").isNull() & F.col("t_currency").isNull() & F.col("t_total_quantity").isNull()
+               & F.col("s_total_quantity").isNotNull(), "not_in_gold")
+        .when(F.col("s_date_id").isNull() & F.col("s_currency").isNull() & F.col("s_total_quantity").isNull()
+              & F.col("t_total_quantity").isNotNull(), "missing")
+        .otherwise("stale")
+    )
+    out = j.where(differs).select(
+        F.coalesce("s_date_id", "t_date_id").alias("date_id"),
+        F.coalesce("s_currency", "t_currency").alias("currency"),
+        status.alias("status"),
+        F.col("s_total_net_amount").cast("double").alias("stored_net_amount"),
+        F.col("t_total_net_amount").cast("double").alias("true_net_amount"),
+        F.col("s_total_quantity").alias("stored_quantity"),
+        F.col("t_total_quantity").alias("true_quantity"),
+    )
+    return out
