@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidemark.functions.measures import local_time
 from tidemark.plans import items, returns, sales, shipments, summary
 from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, finished_months
 from tidemark.plans.incremental import bronze_file_counts
@@ -30,9 +31,9 @@ def land(spark, src, table, folder, after=None, before=None):
     """Copy the feed lines landed in [after, before) into a landing folder."""
     df = read_table(spark, src, table)
     if after:
-        df = df.where(F.col("landed_at") >= F.lit(after))
+        df = df.where(F.col("landed_at") >= local_time(after))
     if before:
-        df = df.where(F.col("landed_at") < F.lit(before))
+        df = df.where(F.col("landed_at") < local_time(before))
     df.write.mode("append").parquet(folder)
 
 

@@ -26,6 +26,7 @@ from tidemark.functions.measures import (
     discount_amount,
     gross_amount,
     is_weekend,
+    local_time,
     net_amount,
     return_days,
     return_policy_flags,
@@ -39,6 +40,7 @@ __all__ = [
     "discount_amount",
     "gross_amount",
     "is_weekend",
+    "local_time",
     "net_amount",
     "normalize_channel",
     "normalize_coupon",

@@ -83,3 +83,8 @@ def day_of_week(d) -> Column:
 def is_weekend(d) -> Column:
     """1 when the date is a Saturday or Sunday; 0 otherwise and for NULL."""
     return F.when(F.weekday(as_col(d)) >= 5, 1).otherwise(0)
+
+
+def local_time(value) -> Column:
+    """A wall-clock (time-zone-free) timestamp literal, independent of any zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.measures import local_time
 from tidemark.plans import returns
 from tidemark.plans.pipeline import Lakehouse, enrich_changes
 from tidemark.sources.feeds import RETURN_LINES, RETURNS, read_table
@@ -60,7 +61,7 @@ def backfill_returns(spark: SparkSession, source_dir: str, lh: Lakehouse, stop_a
             return
         start = _dt.datetime.combine(month, _dt.time())
         end = _dt.datetime.combine(_next_month(month), _dt.time())
-        batch = landed.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+        batch = landed.where((F.col("landed_at") >= local_time(start)) & (F.col("landed_at") < local_time(end)))
         txn = f"backfill:{tag}"
         lh.refine_returns_batch(returns.to_bronze(batch), txn)
         silver = lh.silver(RETURN_LINES)
