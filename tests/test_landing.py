@@ -4,9 +4,11 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.plans.pipeline import Lakehouse, glob_regex
 from tidemark.sources.feeds import ORDER_ITEMS
+from tidemark.sources.inference import infer_landing_schema
 from tidemark.streaming.runner import run_available, stream_first_seen
 from tidemark.workspace import new_run_folder
 
@@ -70,3 +72,14 @@ def test_shipments_take_only_csv_landed_names(spark):
     rx = glob_regex("*.csv")
     df = spark.createDataFrame([("landing/a/x.csv",), ("landing/a/x.csv.bak",), ("landing/y.txt",)], "p string")
     assert [r[0] for r in df.where(F.col("p").rlike(rx)).collect()] == ["landing/a/x.csv"]
+
+
+def test_landing_schema_is_inferred_with_pinned_hints(spark):
+    root = new_run_folder(spark, "infer_landing").replace("file:", "")
+    # made-up order lines for the test
+    write(f"{root}/a.csv", [HEADER, "2024-01-05,2024-01-05 10:00:00,1,1,7,70,2,120,INR,10,18.00,web,SAVE10"])
+    schema = infer_landing_schema(spark, root, {"quantity": T.StringType(), "unit_price": T.StringType()})
+    types = {f.name: f.dataType for f in schema.fields}
+    assert types["quantity"] == T.StringType() and types["unit_price"] == T.StringType()
+    assert types["order_id"] in (T.IntegerType(), T.LongType())
+    assert types["tax_amount"] == T.DoubleType()

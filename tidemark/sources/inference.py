@@ -63,3 +63,23 @@ def infer_column_types(df: DataFrame, columns: list[str], feed: str) -> DataFram
             inferred = F.when(F.col(f"{name}__{kind}") == 1, F.lit(kind)).otherwise(inferred)
         rows.append(F.struct(F.lit(feed).alias("feed"), F.lit(name).alias("column_name"), inferred.alias("inferred_type")))
     return flags.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def infer_landing_schema(
+    spark, folder: str, hints: dict[str, T.DataType] | None = None, file_glob: str = "*.csv"
+) -> T.StructType:
+    """Infer a CSV landing folder's schema once, with hinted columns pinned.
+
+    Spark samples the files with ``inferSchema``; columns named in ``hints``
+    keep the hinted type (pin known-dirty columns as strings, so a later
+    'Two' is cleaned instead of rescued).  Keep the result beside the
+    checkpoint (``pin_schema``) so later runs reuse it instead of re-inferring.
+    """
+    inferred = (
+        spark.read.option("header", True).option("inferSchema", True)
+        .option("pathGlobFilter", file_glob).csv(folder).schema
+    )
+    hints = hints or {}
+    return T.StructType([
+        T.StructField(f.name, hints.get(f.name, f.dataType), True) for f in inferred.fields
+    ])
