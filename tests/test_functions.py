@@ -1,4 +1,7 @@
-"""Edge rows of the cleaning and measure rules."""
+"""Edge rows of the cleaning and measure rules.
+
+The dirty texts below are made up for the tests, in the shapes the feeds carry.
+"""
 
 import datetime as dt
 from decimal import Decimal
