@@ -22,7 +22,7 @@ from tidemark.workspace import table_path
 
 SPACE = "▁"  # stands for a blank inside pieces
 BATCH_LENGTH = 48  # longer words are few and go one by one
-PAIR_SLOTS = 1 << 20
+PAIR_SLOTS = 1 << 22
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -65,6 +65,8 @@ class PieceCodec:
         keys = flat(ends - [len(t) for t in texts], ends)
         order = np.argsort(keys)
         self.keys, self.key_ids = keys[order], np.array([self.ids[t] for t in texts], np.int32)[order]
+        self.occupied = np.zeros(1 << 20, bool)  # by a key's first bits; spares most searches
+        self.occupied[self.keys >> np.uint64(44)] = True
         self.alone = np.ones(0x110000, bool)  # characters in no longer piece
         for t in texts:
             if len(t) > 1:
@@ -92,7 +94,7 @@ class PieceCodec:
     def _apart(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether the pieces stay apart; -1 before a piece is a word's start or an unknown character."""
         pairs = before.astype(np.int64) * len(self.pieces) + piece
-        slots = (pairs * 0x9E3779B1 >> 7) & (PAIR_SLOTS - 1)
+        slots = (pairs * 0x9E3779B1 >> 13) & (PAIR_SLOTS - 1)
         apart = self.pair_apart[slots]
         missing = np.flatnonzero((self.pair_keys[slots] != pairs) & (before >= 0))
         if missing.size:
@@ -102,7 +104,7 @@ class PieceCodec:
                 a, b = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
                 found[k] = self._merge(a + b) == [a, b]
             apart[missing] = found[back]
-            at = (new * 0x9E3779B1 >> 7) & (PAIR_SLOTS - 1)
+            at = (new * 0x9E3779B1 >> 13) & (PAIR_SLOTS - 1)
             at, first = np.unique(at, return_index=True)
             self.pair_keys[at], self.pair_apart[at] = new[first], found[first]
         return apart | (before < 0)
@@ -154,11 +156,14 @@ class PieceCodec:
         at = _ranges(starts_of, sizes_of) + 1  # ends of substrings, in the text
         room = np.arange(len(at)) - np.repeat(cells, sizes_of) + 1  # characters up to there
         found = np.full((len(at), self.longest), -1, np.int32)
+        rows = np.flatnonzero(np.repeat(sizes_of, sizes_of) <= BATCH_LENGTH)
         for n in range(1, self.longest + 1):
-            rows = np.flatnonzero((room >= n) & (np.repeat(sizes_of, sizes_of) <= BATCH_LENGTH))
+            rows = rows[room[rows] >= n]
             key = hashes(at[rows] - n, at[rows])
+            likely = np.flatnonzero(self.occupied[key >> np.uint64(44)])
+            key = key[likely]
             slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            found[rows, n - 1] = np.where(self.keys[slot] == key, self.key_ids[slot], -1)
+            found[rows[likely], n - 1] = np.where(self.keys[slot] == key, self.key_ids[slot], -1)
         chosen = np.full(len(at), -1, np.int32)
         ends_piece = np.zeros(len(at), bool)
         for size in np.unique(sizes_of[sizes_of <= BATCH_LENGTH]).tolist():
