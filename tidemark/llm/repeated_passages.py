@@ -134,6 +134,7 @@ def union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _repeats_in_group(group: pd.DataFrame) -> pd.DataFrame:
     """Per surroundings, the repeated spans inside, relative to their anchor."""
+    group = group.drop_duplicates(["gram", "around"])  # repeated rows of a document
     group = group.sort_values(["key", "first"], kind="stable").reset_index(drop=True)
     first, size = group["first"].to_numpy(), group["around_text"].str.len().to_numpy()
     # overlapping surroundings in one text are one piece, so that no place is there twice
@@ -184,20 +185,24 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": keys, "place": place, "gram": gram, "around": around})
 
     folder = new_run_folder(spark, "anchors")
-    docs.select("key", "text").mapInArrow(find, "key long, place long, gram long, around long").write.parquet(folder)
-    found = spark.read.parquet(folder)
-
-    around = found.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("one"))
-    shared = around.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("times").alias("total")).where("total > 1")
-    around = around.join(shared, "gram").select("gram", "around", "times", "kinds", "one.*").checkpoint()
-
-    compared = around.where("kinds > 1")
-    groups = max(1, -(-compared.count() * (2 * LENGTH - GRAM) // GROUP_BYTES))
+    docs.select("key", "text").mapInArrow(find, "key long, place long, gram long, around long").write.parquet(f"{folder}/all")
+    found = spark.read.parquet(f"{folder}/all")
+    grams = found.groupBy("gram").agg(F.count("*").alias("times"), F.min("around").alias("low"), F.max("around").alias("high"))
+    grams = grams.where("times > 1").select("gram", F.expr("low <> high").alias("differ"))
+    found.join(grams, "gram").write.parquet(f"{folder}/repeated")
+    found = spark.read.parquet(f"{folder}/repeated")
+
+    around = found.groupBy("gram", "around").agg(
+        F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("one"), F.max("differ").alias("differ")
+    ).select("gram", "around", "times", "differ", "one.*")
+    kinds = found.where("differ").agg(F.approx_count_distinct(F.xxhash64("gram", "around"))).first()[0]
+    groups = max(1, -(-kinds * (2 * LENGTH - GRAM) // GROUP_BYTES))
     first = F.greatest(F.lit(0), F.col("place") - (LENGTH - GRAM))
-    texts = compared.join(docs.select("key", F.col("text").cast("binary").alias("bytes")), "key").select(
-        "gram", "around", "key", first.alias("first"), (F.col("place") - first).alias("lead"),
-        F.expr(f"substring(bytes, cast(greatest(0, place - {LENGTH - GRAM}) as int) + 1, cast(place + {LENGTH} - greatest(0, place - {LENGTH - GRAM}) as int))").alias("around_text"),
-    ).dropDuplicates(["gram", "around"])
+    size = F.col("place") + LENGTH - first
+    texts = around.where("differ").join(docs, "key").select(
+        "gram", "around", "key", "doc_id", first.alias("first"), (F.col("place") - first).alias("lead"),
+        F.substring(F.col("text").cast("binary"), (first + 1).cast("int"), size.cast("int")).alias("around_text"),
+    )
     spans_type = "array<struct<from:long,upto:long>>"
     partly = texts.groupBy(F.pmod("gram", F.lit(groups)).alias("group")).applyInPandas(
         _repeats_in_group, f"gram long, around long, spans {spans_type}"
