@@ -129,3 +129,23 @@ def test_run_folders_live_below_the_checkpoint_dir(spark):
     root = new_run_folder(spark, "probe")
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert root.startswith(configured.rstrip("/"))
+
+
+def test_partition_lost_in_a_stopped_rewrite_comes_back(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], partition_by=id_ranges("id", 10))
+    table.commit(spark.range(30).selectExpr("id", "'old' v"), "a")
+    batch = table._with_part(spark.createDataFrame([(3, "new")], "id long, v string"))
+    table._stage(batch, 1, "upsert", False, None, [0])
+    table._append_log(1, "b", "staged")
+    (tmp_path / "t/data/_part=0").rename(tmp_path / "removed")  # as a stop in the middle of the rewrite leaves it
+    table.commit(spark.createDataFrame([(25, "later")], "id long, v string"), "c")
+    rows = {r.id: r.v for r in table.read().collect()}
+    assert len(rows) == 30 and rows[3] == "new" and rows[25] == "later" and rows[4] == "old"
+
+
+def test_empty_first_batch_creates_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], partition_by=id_ranges("id", 10))
+    assert table.commit(spark.range(0), "a").version == 0
+    assert table.read().count() == 0
+    assert table.commit(spark.range(3), "b").version == 1
+    assert table.read().count() == 3

@@ -135,10 +135,16 @@ class KeyedTable:
     # ------------------------------------------------------------------ reads
     def read(self) -> DataFrame:
         """Current rows (without the internal partition column)."""
-        return self.spark.read.parquet(self.data_path).drop(PART)
+        return self._read_with_part().drop(PART)
 
     def _read_with_part(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path)
+        try:
+            return self.spark.read.parquet(self.data_path)
+        except AnalysisException:  # a table without rows has no files to take the schema from
+            if not (versions := self.committed_versions()):
+                raise
+            empty = self._changes_of_version(versions[0]).drop(CHANGE_TYPE, COMMIT_TS)
+            return empty.where(F.lit(False))
 
     def changes(self, starting_version: int | None = None) -> DataFrame:
         """Batch read of the change rows of committed versions."""
@@ -207,7 +213,7 @@ class KeyedTable:
         ``mode='upsert'``: matched keys take every source value (pre- and
         post-image rows), new keys are inserted.  ``mode='insert_new'``: only
         keys the table does not hold are written (first arrival wins for good).
-        An empty batch commits nothing.
+        An empty first batch creates the table; a later one commits nothing.
         """
         log = self._log()
         done = [r.version for r in log if r.txn == txn and r.state == "committed"]
@@ -227,8 +233,6 @@ class KeyedTable:
         if first:
             touched = None
             self._stage(src, version, mode, first, at, touched)
-            if self._changes_of_version(version).count() == 0:
-                return CommitResult(None, True)
         else:
             # the partitions the batch touches; only its key columns are computed here
             touched = [r[PART] for r in src.select(PART).distinct().collect()]
@@ -266,15 +270,24 @@ class KeyedTable:
         if first:
             _by_partition(post).write.mode("overwrite").partitionBy(PART).parquet(self.data_path)
             return
-        if touched is None:
+        stopped = touched is None
+        if stopped:
             touched = self._touched(version)
         if not touched:
             return
-        current = self._read_with_part().where(F.col(PART).isin(touched))
-        cols = current.columns
-        post = post.select(*cols)
-        kept = current.join(post, self._cond(current, post), "left_anti")
-        new = kept.unionByName(post)
+        if stopped:
+            # the rewrite may have removed a partition before it put the new one in place,
+            # so its rows come from the stored change rows, not from the table
+            stored = self.spark.read.parquet(self.changes_path)
+            new = rebuild_from_change_rows(
+                stored.where((F.col(COMMIT_VERSION) <= version) & F.col(PART).isin(touched)), self.keys
+            )
+        else:
+            current = self._read_with_part().where(F.col(PART).isin(touched))
+            cols = current.columns
+            post = post.select(*cols)
+            kept = current.join(post, self._cond(current, post), "left_anti")
+            new = kept.unionByName(post)
         (
             _by_partition(new)
             .write.mode("overwrite")

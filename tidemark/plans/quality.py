@@ -98,8 +98,9 @@ def write_checked(df: DataFrame, checks: list[tuple[str, Column]], folder: str)
     )
     tagged.write.mode("overwrite").partitionBy("_table").parquet(folder)
     spark = df.sparkSession
-    valid = spark.read.parquet(f"{folder}/_table=valid").drop("reject_reason")
-    rejected = spark.read.parquet(f"{folder}/_table=quarantine")
+    stored = spark.read.schema(tagged.schema).parquet(folder)  # one of the two may have no rows
+    valid = stored.where("_table = 'valid'").drop("_table", "reject_reason")
+    rejected = stored.where("_table = 'quarantine'").drop("_table")
     return valid, rejected
 
 
@@ -287,7 +288,7 @@ def brand_category_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     brands = read_table(spark, source_dir, BRANDS).select(
         F.col("brand_code").alias("b_code"), F.col("category_code").alias("brand_category"), F.lit(True).alias("_known")
     )
-    j = prods.join(F.broadcast(brands), F.col("brand_code") == F.col("b_code"), "left")
+    j = prods.join(brands, F.col("brand_code") == F.col("b_code"), "left")
     issue = (
         F.when(F.col("_known").isNull(), "unknown_brand")
         .when(~F.col("category_code").eqNullSafe(F.col("brand_category")), "category_mismatch")

@@ -352,10 +352,10 @@ def approx_heavy_hitter_products(spark: SparkSession, source_dir: str, share: fl
     error.
     """
     gold = _gold(spark, source_dir).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-    per = gold.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    per = gold.groupBy("product_id").agg(F.sum("quantity").alias("units")).checkpoint()  # one row per product
     total = per.agg(F.sum("units")).first()[0] or 0
     out = per.where(F.col("units") >= F.lit(total) * share)
     return out.select(
         "product_id", F.col("units").cast("bigint").alias("approx_units"),
-        (F.col("units") / F.lit(total)).cast("double").alias("share"),
+        F.try_divide("units", F.lit(total)).cast("double").alias("share"),
     )

@@ -102,19 +102,15 @@ def stale_groups(current: DataFrame, gold: DataFrame) -> DataFrame:
     gold and one NULL-safe full outer join of two small per-group tables.
     """
     truth = daily_totals(gold)
-    a = current.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS])
-    b = truth.select(*[F.col(c).alias(f"t_{c}") for c in SUMMARY_COLUMNS])
+    a = current.select(*[F.col(c).alias(f"s_{c}") for c in SUMMARY_COLUMNS], F.lit(True).alias("stored"))
+    b = truth.select(*[F.col(c).alias(f"t_{c}") for c in SUMMARY_COLUMNS], F.lit(True).alias("computed"))
     cond = a["s_date_id"].eqNullSafe(b["t_date_id"]) & a["s_currency"].eqNullSafe(b["t_currency"])
     j = a.join(b, cond, "full_outer")
-    differs = F.lit(False)
+    differs = F.col("stored").isNull() | F.col("computed").isNull()
     for c in SUMMARY_COLUMNS[2:]:
         differs = differs | ~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}"))
     status = (
-        F.when(F.col("t_date_id").isNull() & F.col("t_currency").isNull() & F.col("t_total_quantity").isNull()
-               & F.col("s_total_quantity").isNotNull(), "not_in_gold")
-        .when(F.col("s_date_id").isNull() & F.col("s_currency").isNull() & F.col("s_total_quantity").isNull()
-              & F.col("t_total_quantity").isNotNull(), "missing")
-        .otherwise("stale")
+        F.when(F.col("computed").isNull(), "not_in_gold").when(F.col("stored").isNull(), "missing").otherwise("stale")
     )
     out = j.where(differs).select(
         F.coalesce("s_date_id", "t_date_id").alias("date_id"),

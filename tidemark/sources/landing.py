@@ -24,6 +24,15 @@ from tidemark.functions.cleaning import parse_decimal_text, parse_int_text, stri
 RESCUED = "_rescued_data"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing folder, in any store that Spark reads."""
+    if "*" in path:
+        return False
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def landed_stream(
     spark: SparkSession,
     folder: str,
@@ -31,7 +40,12 @@ def landed_stream(
     file_glob: str = "*",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream of landed-line records from Parquet files in ``folder``."""
+    """Stream of landed-line records from Parquet files in ``folder``.
+
+    A table that is itself a folder of part files may be named like a file.
+    """
+    if is_folder(spark, table := f"{folder.rstrip('/')}/{file_glob}"):
+        folder, file_glob = table, "*.parquet"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
