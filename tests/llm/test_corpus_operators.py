@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
@@ -107,6 +108,44 @@ def test_lines_go_if_an_earlier_one_is_within_two_edits(spark):
     assert found == {0: (line, 0), 1: ("", 1), 2: ("short", 1), 3: (texts[3], 0), 4: (None, 0), 5: ("short", 0)}
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("crowd", [2, 100])  # most groups large, and none
+def test_line_dedup_equals_brute_force(spark, crowd):
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choice("abcdé日") for _ in range(n))
+    start, lines = word(12), []
+    for _ in range(60):
+        line = list(rng.choice([start, start, word(12)]) + word(rng.randint(8, 14)))
+        lines.append("".join(line))
+        for _ in range(rng.randint(0, 3)):  # copies with up to three edits, some of them too far
+            copy = list(line)
+            for _ in range(rng.randint(0, 3)):
+                copy[rng.randrange(len(copy))] = rng.choice(["", "x", "yz"])
+            lines.append("".join(copy))
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 4] + ["short", ""]) for i in range(0, len(lines), 4)]
+    ids = [None if i == 3 else i for i in range(len(texts))]
+    ordered = [line for i, t in sorted(enumerate(texts), key=lambda it: (ids[it[0]] is None, it[0])) for line in t.split("\n")]
+    wanted, seen = [], []
+    for line in ordered:
+        if len(line) < 20 or all(edit_distance(line, earlier) > 2 for earlier in seen):
+            wanted.append(line)
+        if len(line) >= 20:
+            seen.append(line)
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(docs, crowd=crowd).orderBy(F.col("doc_id").asc_nulls_last()).collect()
+    assert [line for r in found for line in r.text.split("\n")] == wanted
+    assert sum(r.lines_removed for r in found) == len(ordered) - len(wanted) > 30
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://A.example.org/es/1?x", "http://example.org/en/12", "http://org/", "http://notorg.net/de/", "https://a.com/de/x",
