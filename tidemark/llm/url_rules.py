@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bit_sets import bit_array, has_bit
 from tidemark.workspace import table_path
 
 RULES = (
@@ -68,20 +69,12 @@ class FilterCascade:
         return [F.pmod(F.xxhash64(F.lit(level * HASHES + i), key), F.lit(64 * words)) for i in range(HASHES)]
 
     def _words(self, keys: DataFrame, words: int, level: int) -> Column:
-        """The filter as an array of 64-bit words, made once and read as a scalar."""
         place = F.explode(F.array(*self._positions(F.col("key"), words, level)))
-        bits = keys.select(place.alias("p")).selectExpr("p div 64 word", "shiftleft(1L, cast(p % 64 as int)) bits")
-        empty = keys.sparkSession.range(words).selectExpr("id word", "0L bits")
-        ordered = bits.unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        return ordered.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("w")).checkpoint().scalar()
+        return bit_array(keys.select(place.alias("p")), words)
 
     def _holds(self, level: int, key: Column) -> Column:
         array, words = self.levels[level]
-        tests = [
-            F.getbit(F.element_at(array, F.floor(p / 64).cast("int") + 1), (p % 64).cast("int")) == 1
-            for p in self._positions(key, words, level)
-        ]
-        return reduce(lambda a, b: a & b, tests)
+        return reduce(lambda a, b: a & b, [has_bit(array, p) for p in self._positions(key, words, level)])
 
     def lists(self, key: Column) -> Column:
         """Whether the list holds the key: the level at which it is absent tells."""
