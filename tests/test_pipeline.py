@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.functions.measures import local_time
 from tidemark.plans import items, returns, sales, shipments, summary
-from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, finished_months
+from tidemark.plans.backfill import BACKFILL_COLUMNS, backfill_returns, backfill_shipments, finished_months
 from tidemark.plans.incremental import bronze_file_counts
 from tidemark.plans.pipeline import Lakehouse
 from tidemark.streaming.totals import daily_sales_totals
@@ -128,6 +128,14 @@ def test_backfill_resumes_and_equals_a_full_load(spark, odd):
     same_rows(got, returns.gold_returns(spark, odd).select(*BACKFILL_COLUMNS))
 
 
+def test_shipment_backfill_resumes_and_equals_a_full_load(spark, odd):
+    lh = Lakehouse(spark, new_run_folder(spark, "test_backfill"))
+    backfill_shipments(spark, odd, lh, stop_after=1)
+    assert len(finished_months(lh, SHIPMENT_LINES)) == 1
+    backfill_shipments(spark, odd, lh)
+    same_rows(lh.gold(SHIPMENT_LINES).read().select(*shipments.GOLD_COLUMNS), shipments.gold_shipments(spark, odd))
+
+
 def test_streaming_totals_survive_restarts_and_waves(spark, odd):
     lh = Lakehouse(spark, new_run_folder(spark, "test_stream_totals"))
     table = summary.summary_table(spark, f"{lh.root}/gold/stream_totals")
