@@ -105,7 +105,14 @@ def test_lines_go_if_an_earlier_one_is_within_two_edits(spark):
     texts = [line, line, "short\n" + line.replace("fox", "fix") + "s", "Something else that stands alone here", None, "short"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert found == {0: (line, 0), 1: ("", 1), 2: ("short", 1), 3: (texts[3], 0), 4: (None, 0), 5: ("short", 0)}
+    assert found == {0: (line, 0), 1: ("", 1), 2: ("short", 1), 3: (texts[3], 0), 4: (None, 0), 5: ("", 1)}
+
+
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    texts = ["Les.\n\nLes\n \t", "Les.\n\nLez.\n \t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("\nLez.\n \t", 1)}
 
 
 def edit_distance(a, b):
@@ -136,10 +143,10 @@ def test_line_dedup_equals_brute_force(spark, crowd):
     ordered = [line for i, t in sorted(enumerate(texts), key=lambda it: (ids[it[0]] is None, it[0])) for line in t.split("\n")]
     wanted, seen = [], []
     for line in ordered:
-        if len(line) < 20 or all(edit_distance(line, earlier) > 2 for earlier in seen):
+        most = lambda earlier: 2 if min(len(line), len(earlier)) >= 20 else 0
+        if not line or all(edit_distance(line, earlier) > most(earlier) for earlier in seen):
             wanted.append(line)
-        if len(line) >= 20:
-            seen.append(line)
+        seen.append(line)
     docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
     found = line_dedup.without_repeated_lines(docs, crowd=crowd).orderBy(F.col("doc_id").asc_nulls_last()).collect()
     assert [line for r in found for line in r.text.split("\n")] == wanted
