@@ -153,6 +153,30 @@ def test_line_dedup_equals_brute_force(spark, crowd):
     assert sum(r.lines_removed for r in found) == len(ordered) - len(wanted) > 30
 
 
+def test_edits_allowed_grow_with_the_line(spark):
+    rng = random.Random(4)
+    lines = []
+    for size in [110, 118, 119, 120, 121, 140, 159, 160, 200, 240, 330, 600] * 2:
+        line = [rng.choice("abcdefgh é日") for _ in range(size)]
+        lines.append("".join(line))
+        for most in (2, size // 40, size // 40 + 1, size // 40 + 3):
+            copy = list(line)
+            for i in range(most):  # spread evenly, which leaves the shortest runs
+                copy[(i + 1) * size // (most + 1)] = rng.choice(["", "x"])
+            lines.append("".join(copy))
+    rng.shuffle(lines)
+    gone = set()
+    for i, line in enumerate(lines):
+        for earlier in lines[:i]:
+            shorter = min(len(line), len(earlier))
+            if abs(len(line) - len(earlier)) < 20 and edit_distance(line[:60], earlier[:60]) < 20 and edit_distance(line, earlier) <= max(2, shorter // 40):
+                gone.add(i)
+                break
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(docs).where("lines_removed = 1").collect()
+    assert {r.doc_id for r in found} == gone and len(gone) > 24
+
+
 def test_url_verdicts(spark):
     urls = [
         "http://A.example.org/es/1?x", "http://example.org/en/12", "http://org/", "http://notorg.net/de/", "https://a.com/de/x",
