@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.dedup import first_per_key, last_per_key
 from tidemark.operators.keyed_table import (
@@ -37,8 +38,10 @@ from tidemark.operators.keyed_table import (
     newest_change_per_key,
 )
 from tidemark.plans import items, returns, shipments, summary
-from tidemark.sources.feeds import BRONZE_ARRIVAL, ORDER_ITEMS, RETURN_LINES, SHIPMENT_LINES, Feed
-from tidemark.sources.landing import csv_landed_stream, landed_stream
+from tidemark.plans.archive import HeaderedTable
+from tidemark.sources.feeds import BRONZE_ARRIVAL, LINEAGE, ORDER_ITEMS, RETURN_LINES, SHIPMENT_LINES, Feed
+from tidemark.sources.headered import csv_line_stream
+from tidemark.sources.landing import landed_stream
 from tidemark.streaming.runner import append_sink, pin_schema, run_available, stream_table, upsert_sink
 
 DEFAULT_RANGE = 1_000_000
@@ -107,13 +110,17 @@ class Lakehouse:
 
         ``file_glob`` selects landing files by name; ``source_glob`` selects
         landed lines by the name of the file they were landed in.  ``fmt`` is
-        'parquet' for landed-line records or 'csv' for plain CSV files with a
-        header, whose lineage paths are made relative to ``landing_root``.
+        'parquet' for landed-line records or 'csv' for plain CSV files.  These
+        are read by their own headers, and their lineage paths are made relative
+        to ``landing_root``.
         """
         ckpt = self.checkpoint(f"bronze_{feed.name}")
         schema = pin_schema(self.spark, ckpt, feed.schema)
         if fmt == "csv":
-            stream = csv_landed_stream(self.spark, landing, schema, file_glob, landing_root)
+            columns = T.StructType([f for f in schema.fields if f.name not in LINEAGE])
+            landed = HeaderedTable(self.spark, f"{self.root}/landed/{feed.name}", columns)
+            landed.take(csv_line_stream(self.spark, landing, file_glob, landing_root))
+            stream = landed.stream()
         elif fmt == "parquet":
             stream = landed_stream(self.spark, landing, schema, file_glob)
         else:

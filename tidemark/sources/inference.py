@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.cleaning import DECIMAL_PATTERN
+from tidemark.functions.cleaning import DECIMAL_PATTERN, parse_decimal_text
 
+# the types tried in this order, as Spark names them in a schema
+TYPES = {
+    "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(),
+    "timestamp": T.TimestampNTZType(), "string": T.StringType(),
+}
 CANDIDATES = ("int", "bigint", "double", "date", "timestamp")
 
 
@@ -46,6 +51,26 @@ def _fits(text: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
+def value_as(text: Column, data_type: T.DataType) -> Column:
+    """The value that ``text`` is written for, by the same rules as inference; NULL if it doesn't fit."""
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, T.DecimalType):
+        return parse_decimal_text(text, data_type.precision, data_type.scale)
+    kind = next(kind for kind, known in TYPES.items() if known == data_type)
+    return F.when(_fits(text, kind), text.try_cast(data_type))
+
+
+def infer_value_types(values: DataFrame) -> DataFrame:
+    """(column_name, inferred_type) from rows (column_name, text), with NULL text where a column has no value."""
+    text = F.col("text")
+    fits = [F.min(F.when(text.isNotNull(), _fits(text, kind).cast("int"))).alias(kind) for kind in CANDIDATES]
+    inferred = F.lit("string")
+    for kind in reversed(CANDIDATES):
+        inferred = F.when(F.col(kind) == 1, F.lit(kind)).otherwise(inferred)
+    return values.groupBy("column_name").agg(*fits).select("column_name", inferred.alias("inferred_type"))
+
+
 def infer_column_types(df: DataFrame, columns: list[str], feed: str) -> DataFrame:
     """Rows (feed, column_name, inferred_type), one per column."""
     aggs = []

@@ -4,8 +4,8 @@ Landed lines arrive as files in a landing folder.  Two layouts are read:
 
 * landed-line records (Parquet): each record already carries the line's
   fields and its landing lineage ``source_file``, ``line_no``, ``landed_at``;
-* plain CSV files with a header, whose lineage comes from the file itself
-  (path and modification time; CSV gives no line numbers).
+* plain CSV files with a header (``sources.headered``), whose lineage comes from
+  the file itself.
 
 Both are Structured Streaming file sources, so each landed file is taken once
 per checkpoint and a rerun over the same folder adds nothing.
@@ -52,41 +52,6 @@ def landed_stream(
     return reader.parquet(folder)
 
 
-def csv_landed_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str = "*.csv",
-    root: str | None = None,
-) -> DataFrame:
-    """Stream of plain CSV files with a header, read by position with ``schema``.
-
-    Lineage comes from the hidden ``_metadata`` column: ``source_file`` is the
-    file path (relative to ``root`` when given) and ``landed_at`` the file's
-    modification time.  Columns of ``schema`` missing from a file stay NULL.
-    """
-    text_schema = T.StructType(
-        [f for f in schema.fields if f.name not in ("source_file", "line_no", "landed_at")]
-    )
-    df = (
-        spark.readStream.schema(text_schema)
-        .option("header", True)
-        .option("pathGlobFilter", file_glob)
-        .option("mode", "PERMISSIVE")
-        .csv(folder)
-    )
-    path = F.col("_metadata.file_path")
-    if root is not None:
-        prefix = root.rstrip("/") + "/"
-        path = F.when(F.instr(path, prefix) > 0, F.substring_index(path, prefix, -1)).otherwise(path)
-    return df.select(
-        *text_schema.fieldNames(),
-        path.alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
-
-
 def fits(text: Column, dtype: T.DataType) -> Column:
     """The value of ``text`` in ``dtype`` when it fits exactly, else NULL."""
     if isinstance(dtype, T.DecimalType):
@@ -105,7 +70,8 @@ def rescue_columns(
     """Cast declared columns; keep misfits and unknown columns in ``_rescued_data``.
 
     The row is always kept.  ``_rescued_data`` is NULL when nothing was
-    rescued, else a JSON object from column name to the original text.
+    rescued, else a JSON object from column name to the original text.  What an
+    earlier step has rescued stays in it.
     """
     fields = []
     flags = []
@@ -128,6 +94,9 @@ def rescue_columns(
         rescued = F.when(any_rescued, F.to_json(F.struct(*fields)))
     else:
         rescued = F.lit(None).cast("string")
+    if RESCUED in df.columns:
+        both = [F.from_json(c, "map<string,string>") for c in (F.col(RESCUED), rescued)]
+        rescued = F.coalesce(F.to_json(F.map_concat(*both)), RESCUED, rescued)
     out = df.withColumn(RESCUED, rescued)
     for name, value in typed_cols.items():
         out = out.withColumn(name, value)

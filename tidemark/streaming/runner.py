@@ -79,16 +79,20 @@ def upsert_sink(
     run_available(stream.writeStream.foreachBatch(each), checkpoint)
 
 
-def pin_schema(spark: SparkSession, folder: str, schema: T.StructType) -> T.StructType:
-    """Keep the declared schema beside a checkpoint; later runs reuse the pinned one."""
-    path = f"{folder.rstrip('/')}/_schema"
+def pinned_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema that an earlier run pinned in ``folder``, if any."""
     try:
-        text = spark.read.text(path).first()
+        text = spark.read.text(f"{folder.rstrip('/')}/_schema").first()
     except AnalysisException:
         text = None
-    if text is not None:
-        return T.StructType.fromJson(json.loads(text[0]))
+    return None if text is None else T.StructType.fromJson(json.loads(text[0]))
+
+
+def pin_schema(spark: SparkSession, folder: str, schema: T.StructType) -> T.StructType:
+    """Keep the declared schema beside a checkpoint; later runs reuse the pinned one."""
+    if (pinned := pinned_schema(spark, folder)) is not None:
+        return pinned
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(
         "overwrite"
-    ).text(path)
+    ).text(f"{folder.rstrip('/')}/_schema")
     return schema
