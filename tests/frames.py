@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = (
-    "order_item_feed", "return_feed", "shipment_feed", "customer_master", "product_master",
+    "order_item_feed", "return_feed", "shipment_feed", "delivery_feed", "landed_file", "customer_master", "product_master",
     "brand_master", "category_master",
 )
 

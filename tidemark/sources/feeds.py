@@ -20,6 +20,7 @@ from tidemark.workspace import table_path
 ITEMS = "order_item_feed"
 RETURNS = "return_feed"
 SHIPMENTS = "shipment_feed"
+DELIVERIES = "delivery_feed"
 CUSTOMERS = "customer_master"
 PRODUCTS = "product_master"
 BRANDS = "brand_master"
