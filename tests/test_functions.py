@@ -30,6 +30,9 @@ from tidemark.functions import (
     return_days,
     return_policy_flags,
 )
+from tidemark.plans.quality import overflowing_amounts
+from tidemark.sources.feeds import ORDER_ITEMS
+from tidemark.sources.landing import rescue_columns
 
 
 def values(spark, data, expr, dtype="string"):
@@ -133,3 +136,26 @@ def test_weekend_and_date_id(spark):
     raw = [dt.date(2024, 1, 5), dt.date(2024, 1, 6), dt.date(2024, 1, 7), None]
     assert values(spark, raw, is_weekend, "date") == [0, 1, 1, 0]
     assert values(spark, raw, date_id, "date") == ["20240105", "20240106", "20240107", None]
+
+
+@pytest.mark.parametrize("price,percent,gross,discount", [
+    (1e22, 15.0, "10000000000000000000000.00", "1500000000000000000000.00"), (5.0, 1e12, "5.00", "50000000000.00"),
+    (1e18, 1e9, "1000000000000000000.00", None), (1e26, 5.0, None, None),
+])
+def test_large_amounts_keep_all_digits_or_are_missing(spark, price, percent, gross, discount):
+    row = spark.createDataFrame([(1, price, percent)], "q int, p double, pct double")
+    row = row.withColumn("g", gross_amount("q", "p")).withColumn("d", discount_amount("g", "pct")).first()
+    assert (_text(row.g), _text(row.d)) == (gross, discount)
+
+
+def test_overflow_audit_lists_every_line_with_an_amount_too_large(spark):
+    cases = [  # made-up quantities, prices, percentages and taxes
+        ("2", "120", "10%", "1.00", None), ("two", None, "ten", "n/a", None), ("99999999999", "1", "0", "0", ["quantity"]),
+        ("1", "9" * 30, "5", "0", ["unit_price", "gross_amount"]), ("1", "9" * 16, "9" * 14, "0", ["unit_price", "total_discount_amount"]),
+        ("1", "1", "0", "1" * 20, ["tax_amount"]),
+    ]
+    rows = [(1, i, q, p, d, t, "a.csv", i) for i, (q, p, d, t, _) in enumerate(cases)]
+    landed = spark.createDataFrame(rows, "order_id long, item_seq int, quantity string, unit_price string, discount_pct string, tax_amount string, file_path string, line_no int")
+    bronze = rescue_columns(landed.withColumn("product_id", F.lit(1)), ORDER_ITEMS.typed, ())
+    found = {r.seq_no: r.too_large for r in overflowing_amounts(bronze).collect()}
+    assert found == {i: case[-1] for i, case in enumerate(cases) if case[-1]}

@@ -22,24 +22,39 @@ DOMESTIC_CARRIERS = ("ECOMEXPRESS", "DELHIVERY", "XPRESSBEES", "BLUEDART")
 RETURN_POLICY_DAYS = 15
 
 
+# Precisions of two factors whose exact product fits the 38 digits of a decimal.
+_SHARE_TYPES = (("decimal(22,2)", "decimal(12,4)"), ("decimal(27,2)", "decimal(7,4)"), ("decimal(16,2)", "decimal(18,4)"))
+
+
 def gross_amount(quantity, unit_price) -> Column:
     """Quantity times unit price, exact to the cent.
 
-    Out-of-range values give NULL rather than failing the batch.
+    Amounts of 27 digits and more before the point are NULL, and don't fail the
+    batch; ``too_large`` finds them.
     """
-    price = as_col(unit_price).try_cast("decimal(20,2)")
+    price = as_col(unit_price).try_cast("decimal(27,2)")
     return (as_col(quantity).cast("decimal(10,0)") * price).try_cast(MONEY)
 
 
 def discount_amount(gross, percent) -> Column:
     """``percent`` percent of gross, rounded half away from zero to 2 places.
 
-    Intermediate precisions are kept small enough (at most 38 digits) that
-    Spark never trims the scale, so the product is exact before rounding.
+    A large gross amount and a large percentage can't both have all their digits,
+    so the product is taken with the first pair of types that holds them; it is
+    exact before rounding.  NULL if there is none.
     """
-    g = as_col(gross).try_cast("decimal(22,2)")
-    pct = as_col(percent).try_cast("decimal(12,4)")
-    return F.round(g * pct * F.lit(Decimal("0.01")), 2).try_cast(MONEY)
+    products = [
+        as_col(gross).try_cast(g) * as_col(percent).try_cast(p) * F.lit(Decimal("0.01")) for g, p in _SHARE_TYPES
+    ]
+    return F.coalesce(*[F.round(product, 2).try_cast(MONEY) for product in products])
+
+
+def too_large(amount, *parts) -> Column:
+    """Whether an amount is missing although all its parts are there, as it has too many digits."""
+    known = as_col(amount).isNull()
+    for part in parts:
+        known = known & as_col(part).isNotNull()
+    return known
 
 
 def net_amount(gross, discount, tax) -> Column:

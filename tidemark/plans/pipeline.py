@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import fnmatch
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     range_width: int = DEFAULT_RANGE
+    gold_names: Mapping[str, str] = field(default_factory=dict)  # of gold tables that aren't named as their feed
 
     # ---------------------------------------------------------------- places
     def bronze_path(self, feed: Feed) -> str:
@@ -92,11 +94,11 @@ class Lakehouse:
         )
 
     def gold(self, feed: Feed) -> KeyedTable:
+        path = f"{self.root}/gold/{self.gold_names.get(feed.name, feed.name)}"
         if feed.name == "order_items":
-            return KeyedTable(self.spark, f"{self.root}/gold/order_items", items.GOLD_KEYS,
-                              id_ranges("transaction_id", self.range_width))
+            return KeyedTable(self.spark, path, items.GOLD_KEYS, id_ranges("transaction_id", self.range_width))
         keys = {"returns": returns.KEYS, "shipments": shipments.GOLD_KEYS}[feed.name]
-        return KeyedTable(self.spark, f"{self.root}/gold/{feed.name}", keys, id_ranges("order_id", self.range_width))
+        return KeyedTable(self.spark, path, keys, id_ranges("order_id", self.range_width))
 
     def summary_table(self) -> KeyedTable:
         return summary.summary_table(self.spark, f"{self.root}/gold/daily_summary")

@@ -20,9 +20,12 @@ from tidemark.functions import (
     parse_timestamp,
     strip_ws,
 )
+from tidemark.functions.cleaning import DECIMAL_PATTERN, INT_PATTERN
+from tidemark.functions.measures import discount_amount, gross_amount, net_amount, too_large
 from tidemark.plans import items
 from tidemark.plans.dimensions import current_versions, dim_products_frame, parse_master_price
 from tidemark.sources.inference import infer_column_types
+from tidemark.sources.landing import RESCUED
 from tidemark.workspace import new_run_folder
 from tidemark.sources.feeds import (
     BRANDS,
@@ -353,6 +356,45 @@ def silver_order_items_decimal(spark: SparkSession, source_dir: str) -> DataFram
 
 
 
+EXACT_DOUBLE = float(1 << 53)  # from here on a number read as a double may have lost its last digits
+
+
+def overflowing_amounts(bronze: DataFrame) -> DataFrame:
+    """Bronze item lines of which an amount can't be computed exactly, with their landed texts.
+
+    ``too_large`` names what has too many digits, in the order in which amounts
+    are computed: a landed number itself, or an amount although its parts are
+    fine.  Such amounts are NULL or rounded, and sums don't show it.
+    """
+    strip = lambda c: strip_ws(F.coalesce(c, F.lit("")))
+    tax = F.coalesce(F.col("tax_amount").cast("string"), F.get_json_object(RESCUED, "$.tax_amount"))
+    rows = bronze.select(
+        F.col("order_id").alias("transaction_id"), F.col("item_seq").alias("seq_no"), "product_id", "quantity", "unit_price",
+        "discount_pct", tax.alias("tax_amount"), F.col("tax_amount").alias("_tax"), "file_path", "line_no",
+        parse_quantity("quantity").alias("_quantity"), parse_price("unit_price").alias("_price"), parse_percent("discount_pct").alias("_percent"),
+    )
+    rows = rows.withColumn("_gross", gross_amount("_quantity", "_price"))
+    rows = rows.withColumn("_discount", discount_amount("_gross", "_percent"))
+    rows = rows.withColumn("_net", net_amount("_gross", "_discount", "_tax"))
+    reasons = {
+        "quantity": F.col("_quantity").isNull() & strip(F.col("quantity")).rlike(INT_PATTERN),
+        "unit_price": F.col("_price") >= EXACT_DOUBLE,
+        "discount_percent": F.col("_percent") >= EXACT_DOUBLE,
+        "tax_amount": F.col("_tax").isNull() & strip(F.col("tax_amount")).rlike(DECIMAL_PATTERN),
+        "gross_amount": too_large("_gross", "_quantity", "_price"),
+        "total_discount_amount": too_large("_discount", "_gross", "_percent"),
+        "net_amount": too_large("_net", "_gross", "_discount", "_tax"),
+    }
+    found = F.array_compact(F.array(*[F.when(is_so, F.lit(name)) for name, is_so in reasons.items()]))
+    rows = rows.withColumn("too_large", found).where(F.size("too_large") > 0)
+    return rows.select(*[c for c in rows.columns if not c.startswith("_")])
+
+
+def amount_overflow_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines that reports would count with a missing or rounded amount, as it is too large."""
+    return overflowing_amounts(items.to_bronze(items.first_arrivals(read_table(spark, source_dir, ITEMS))))
+
+
 def infer_feed_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column types each landed feed's CSV text implies, per feed and column."""
     parts = []

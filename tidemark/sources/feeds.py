@@ -21,6 +21,7 @@ ITEMS = "order_item_feed"
 RETURNS = "return_feed"
 SHIPMENTS = "shipment_feed"
 DELIVERIES = "delivery_feed"
+LANDED_FILES = "landed_file"
 CUSTOMERS = "customer_master"
 PRODUCTS = "product_master"
 BRANDS = "brand_master"
