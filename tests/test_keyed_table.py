@@ -1,7 +1,9 @@
 """Keyed upserts with change rows: semantics, replay, pruning and rebuild."""
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.keyed_table import (
@@ -117,7 +119,7 @@ def test_interrupted_commit_is_finished_by_the_next(spark):
     t.commit(spark.createDataFrame([(1, "a")], SCHEMA), txn="w0")
     src = spark.createDataFrame([(1, "b")], SCHEMA)
     # stage the change rows of the next commit, as a run that stopped before rewriting would
-    t._stage(t._with_part(src), 1, "upsert", first=False, at=None, touched=[0])
+    t._stage(t._with_part(src), 1, "upsert", first=False, at=None)
     t._append_log(1, "w1", "staged")
     assert rows(t.read(), "k", "v") == [(1, "a")]
     t.commit(src, txn="w1")
@@ -135,7 +137,7 @@ def test_partition_lost_in_a_stopped_rewrite_comes_back(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["id"], partition_by=id_ranges("id", 10))
     table.commit(spark.range(30).selectExpr("id", "'old' v"), "a")
     batch = table._with_part(spark.createDataFrame([(3, "new")], "id long, v string"))
-    table._stage(batch, 1, "upsert", False, None, [0])
+    table._stage(batch, 1, "upsert", False, None)
     table._append_log(1, "b", "staged")
     (tmp_path / "t/data/_part=0").rename(tmp_path / "removed")  # as a stop in the middle of the rewrite leaves it
     table.commit(spark.createDataFrame([(25, "later")], "id long, v string"), "c")
@@ -149,3 +151,31 @@ def test_empty_first_batch_creates_the_table(spark, tmp_path):
     assert table.read().count() == 0
     assert table.commit(spark.range(3), "b").version == 1
     assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("mode", ["upsert", "insert_new"])
+def test_batches_are_evaluated_once(spark, mode):
+    made = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda v: made.add(1) or v, "string")
+    t = table(spark, f"kt_once_{mode}", part=hash_buckets(["k"], 4))
+    for first in (0, 50):
+        before = made.value
+        t.commit(spark.range(first, first + 100).select(F.col("id").alias("k"), count(F.lit("x")).alias("v")), txn=f"w{first}", mode=mode)
+        assert made.value - before == 100
+    assert t.read().count() == 150
+
+
+def test_partitions_are_pruned_by_the_rows_of_a_batch(spark):
+    t = table(spark, "kt_plan", part=id_ranges("k", 10))
+    t.commit(spark.range(0, 50).select(F.col("id").alias("k"), F.lit("x").alias("v")), txn="w0")
+    plan = t._pruned(t._with_part(spark.createDataFrame([(12, "y")], SCHEMA)))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruning", plan)
+
+
+def test_newest_value_follows_commits(spark):
+    t = table(spark, "kt_newest")
+    for i, (batch, newest) in enumerate([
+        ([(1, "a"), (2, "c")], "c"), ([(3, "b")], "c"), ([(4, None), (5, "d")], "d"), ([(5, "a")], "c"), ([(2, None)], "b"),
+    ]):
+        t.commit(spark.createDataFrame(batch, SCHEMA), txn=f"w{i}")
+        assert t.newest("v") == newest == t.newest("v")

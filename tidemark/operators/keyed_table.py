@@ -8,6 +8,7 @@ Layout below one root folder:
   columns plus ``_change_type`` ('insert', 'update_preimage',
   'update_postimage') and ``_commit_timestamp``.
 * ``_log/``   one small JSON record per commit step: (version, txn, state).
+* ``_newest/``   the largest value of a column at some versions, where asked for.
 
 A commit first computes and stores its change rows (state 'staged'), then
 rewrites only the ``data`` partitions those rows touch (state 'committed').
@@ -37,6 +38,7 @@ CHANGE_TYPE = "_change_type"
 COMMIT_VERSION = "_commit_version"
 COMMIT_TS = "_commit_timestamp"
 INSERT, PRE, POST = "insert", "update_preimage", "update_postimage"
+_LEAST_PART = -(1 << 63)
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -178,6 +180,33 @@ class KeyedTable:
             .drop(PART)
         )
 
+    def newest(self, column: str):
+        """The largest value of ``column`` in the current rows.
+
+        It is stored for each version that was asked for, so only change rows of
+        later commits are read, unless one of them replaced the largest value.
+        """
+        path, versions = f"{self.root}/_newest/{column}", self.committed_versions()
+        try:
+            known = self.spark.read.parquet(path).orderBy(F.desc("version")).first()
+        except AnalysisException:
+            known = None
+        if known is not None and known.version == versions[-1]:
+            return known.value
+        value = replaced = None
+        if known is not None:
+            value, replaced = self.changes(known.version + 1).agg(
+                F.max(F.when(F.col(CHANGE_TYPE) != PRE, F.col(column))), F.max(F.when(F.col(CHANGE_TYPE) == PRE, F.col(column)))
+            ).first()
+            value = max((v for v in (value, known.value) if v is not None), default=None)
+        if known is None or (replaced is not None and replaced == known.value):
+            value = self.read().agg(F.max(column)).first()[0]
+        record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(versions[-1]).cast("bigint").alias("version"), F.lit(value).cast(self.read().schema[column].dataType).alias("value")
+        )
+        record.write.mode("append").parquet(path)
+        return value
+
     # --------------------------------------------------------------- commits
     def _cond(self, left: DataFrame, right: DataFrame) -> Column:
         if self.null_safe:
@@ -192,14 +221,15 @@ class KeyedTable:
     def _changes_of_version(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
 
-    def _touched(self, version: int) -> list[int]:
-        rows = (
-            self._changes_of_version(version)
-            .select(PART)
-            .distinct()
-            .collect()
-        )
-        return [r[PART] for r in rows]
+    def _pruned(self, rows: DataFrame) -> DataFrame:
+        """Current rows of the partitions that ``rows`` touch; Spark reads no others.
+
+        The partitions' numbers are broadcast for that: 8 bytes for each one, and
+        no more than the table has.  The comparison, always true, is what makes
+        Spark prune the files by them.
+        """
+        parts = rows.where(F.col(PART) >= _LEAST_PART).select(PART).distinct()
+        return self._read_with_part().join(F.broadcast(parts), PART, "left_semi")
 
     def commit(
         self,
@@ -222,36 +252,35 @@ class KeyedTable:
         committed = {r.version for r in log if r.state == "committed"}
         staged = {r.version: r.txn for r in log if r.state == "staged" and r.version not in committed}
         for version in sorted(staged):
-            self._apply(version, first=not committed, touched=None)
+            self._apply(version, first=not committed, stopped=True)
             self._append_log(version, staged[version], "committed")
             committed.add(version)
             if staged[version] == txn:
                 return CommitResult(version, False)
-        src = self._with_part(source)
         version = max([r.version for r in log], default=-1) + 1
         first = not committed
-        if first:
-            touched = None
-            self._stage(src, version, mode, first, at, touched)
-        else:
-            # the partitions the batch touches; only its key columns are computed here
-            touched = [r[PART] for r in src.select(PART).distinct().collect()]
-            if not touched:
+        batch = self._with_part(source)
+        if not first:
+            batch = batch.persist()  # it is read for its partitions and for its rows, and made once
+        try:
+            if not first and batch.isEmpty():
                 return CommitResult(None, True)
-            self._stage(src, version, mode, first, at, touched)
+            self._stage(batch, version, mode, first, at)
+        finally:
+            batch.unpersist()
         self._append_log(version, txn, "staged")
-        self._apply(version, first=first, touched=touched)
+        self._apply(version, first=first)
         self._append_log(version, txn, "committed")
         return CommitResult(version, False)
 
-    def _stage(self, src: DataFrame, version: int, mode: str, first: bool, at, touched: list) -> None:
+    def _stage(self, src: DataFrame, version: int, mode: str, first: bool, at) -> None:
         """Compute the change rows of a batch against the touched partitions and store them."""
         at = at or _dt.datetime.now(_dt.timezone.utc)
         cols = src.columns
         if first:
             changes = src.withColumn(CHANGE_TYPE, F.lit(INSERT))
         else:
-            target = self._read_with_part().where(F.col(PART).isin(touched)).select(*cols)
+            target = self._pruned(src).select(*cols)
             if mode == "insert_new":
                 changes = src.join(target, self._cond(src, target), "left_anti").withColumn(
                     CHANGE_TYPE, F.lit(INSERT)
@@ -263,29 +292,23 @@ class KeyedTable:
         changes = changes.withColumn(COMMIT_TS, F.lit(at).cast("timestamp"))
         changes.write.mode("overwrite").parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
 
-    def _apply(self, version: int, first: bool, touched: list | None) -> None:
+    def _apply(self, version: int, first: bool, stopped: bool = False) -> None:
         """Rewrite the partitions a staged version touches with its post-images."""
-        chg = self.spark.read.parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
-        post = chg.where(F.col(CHANGE_TYPE).isin(INSERT, POST)).drop(CHANGE_TYPE, COMMIT_TS)
+        changes = self._changes_of_version(version)
+        post = changes.where(F.col(CHANGE_TYPE).isin(INSERT, POST)).drop(CHANGE_TYPE, COMMIT_TS)
         if first:
             _by_partition(post).write.mode("overwrite").partitionBy(PART).parquet(self.data_path)
             return
-        stopped = touched is None
-        if stopped:
-            touched = self._touched(version)
-        if not touched:
+        if changes.isEmpty():
             return
         if stopped:
             # the rewrite may have removed a partition before it put the new one in place,
             # so its rows come from the stored change rows, not from the table
-            stored = self.spark.read.parquet(self.changes_path)
-            new = rebuild_from_change_rows(
-                stored.where((F.col(COMMIT_VERSION) <= version) & F.col(PART).isin(touched)), self.keys
-            )
+            stored = self.spark.read.parquet(self.changes_path).where(F.col(COMMIT_VERSION) <= version)
+            new = rebuild_from_change_rows(stored.join(changes.select(PART).distinct(), PART, "left_semi"), self.keys)
         else:
-            current = self._read_with_part().where(F.col(PART).isin(touched))
-            cols = current.columns
-            post = post.select(*cols)
+            current = self._pruned(changes)
+            post = post.select(*current.columns)
             kept = current.join(post, self._cond(current, post), "left_anti")
             new = kept.unionByName(post)
         (

@@ -223,7 +223,9 @@ class Lakehouse:
         if not gold.exists():
             return None
         txn = f"summary:gold@{max(gold.committed_versions())}"
-        return summary.refresh_daily_summary(gold.read(), self.summary_table(), txn=txn, days=days)
+        return summary.refresh_daily_summary(
+            gold.read(), self.summary_table(), txn=txn, days=days, newest=lambda: gold.newest("transaction_date")
+        )
 
     # --------------------------------------------------------------- chains
     def run_items(self, landing: str, file_glob: str = "*") -> None:

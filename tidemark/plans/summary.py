@@ -10,6 +10,7 @@ them; that bounded recomputation is the point of the refresh.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +77,20 @@ def summary_table(spark, root: str) -> KeyedTable:
     return KeyedTable(spark, root, SUMMARY_KEYS, partition_by=summary_partition, null_safe=True)
 
 
-def refresh_daily_summary(gold: DataFrame, table: KeyedTable, txn: str, days: int | None = REFRESH_DAYS) -> DataFrame:
+def refresh_daily_summary(
+    gold: DataFrame, table: KeyedTable, txn: str, days: int | None = REFRESH_DAYS,
+    newest: Callable[[], _dt.date | None] | None = None,
+) -> DataFrame:
     """Build the summary on first use, else recompute the trailing window and upsert.
 
     ``days=None`` recomputes every group.  An empty gold table is a no-op.
-    Returns the summary table's current rows.
+    ``newest`` gives gold's newest transaction date where that is known without a
+    scan.  Returns the summary table's current rows.
     """
     if not table.exists() or days is None:
         totals = daily_totals(gold)
     else:
-        anchor = max_transaction_date(gold)
+        anchor = max_transaction_date(gold) if newest is None else newest()
         if anchor is None:
             return table.read()
         totals = daily_totals(trailing_window(gold, anchor, days))
