@@ -127,13 +127,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category_code, month ORDER BY un
 """
 
 
+# currencies whose amounts are written with a dollar sign
+DOLLAR_CURRENCIES = ("USD", "AUD", "SGD")
+
+
 def net_sales_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales, refunded lines and refunds per sales month and currency.
 
     Returns are matched to the sold lines of the same order and product; both
     sides are first aggregated to that grain, so the join moves one row per
     (order, product).  Returns that match no sold line carry no currency and
-    are left out.  ``net_after_refunds`` is net sales minus parsed refunds.
+    are left out.  ``net_after_refunds`` is net sales minus the parsed refunds in
+    the order's currency: those marked with its sign, and those without one.
+    Refunds with another currency's sign are summed apart, in ``other_currency_refunds``.
     """
     sold = items.gold_items(spark, source_dir).where(
         F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull()
@@ -142,23 +148,26 @@ def net_sales_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("unit_price_currency").alias("currency"),
         F.sum("net_amount").alias("net"),
     )
+    refund, text = parse_refund("refund_amount"), F.ltrim("refund_amount")
+    by_mark = {"dollar": text.startswith("$"), "rupee": text.startswith("₹")}
+    by_mark["plain"] = ~(by_mark["dollar"] | by_mark["rupee"])
     refunded = returns.gold_returns(spark, source_dir).where(
         F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
     ).groupBy("order_id", "product_id").agg(
-        F.count(F.lit(1)).alias("returned"), F.sum(parse_refund("refund_amount")).alias("refund")
+        F.count(F.lit(1)).alias("returned"), *[F.sum(F.when(marked, refund)).alias(mark) for mark, marked in by_mark.items()]
     )
-    j = sold.join(refunded, ["order_id", "product_id"], "left")
-    out = j.groupBy("month", "currency").agg(
-        F.sum("net").alias("net_sales"),
-        F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_lines"),
-        F.sum("refund").alias("refund_total"),
+    sums = sold.join(refunded, ["order_id", "product_id"], "left").groupBy("month", "currency").agg(
+        F.sum("net").alias("net_sales"), F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_lines"),
+        *[F.sum(mark).alias(mark) for mark in by_mark],
     )
-    return out.select(
-        "month", "currency",
-        F.col("net_sales").cast("double").alias("net_sales"),
-        "returned_lines",
-        F.col("refund_total").cast("double").alias("refund_total"),
-        (F.col("net_sales") - F.coalesce(F.col("refund_total"), F.lit(0))).cast("double").alias("net_after_refunds"),
+    currency, none = F.upper(F.trim(F.coalesce("currency", F.lit("")))), F.lit(0)
+    own = {"plain": F.lit(True), "dollar": currency.isin(*DOLLAR_CURRENCIES), "rupee": currency == "INR"}
+    total = sum((F.coalesce(F.when(fits, F.col(mark)), none) for mark, fits in own.items()), none)
+    other = sum((F.coalesce(F.when(~fits, F.col(mark)), none) for mark, fits in own.items()), none)
+    return sums.select(
+        "month", "currency", F.col("net_sales").cast("double").alias("net_sales"), "returned_lines",
+        total.cast("double").alias("refund_total"), (F.col("net_sales") - total).cast("double").alias("net_after_refunds"),
+        other.cast("double").alias("other_currency_refunds"),
     )
 
 
@@ -171,12 +180,18 @@ NET_SALES_AFTER_REFUNDS_SQL = _ALL + f"""
 , sold AS (SELECT transaction_id AS order_id, product_id, min(strftime(transaction_date, '%Y-%m')) AS month,
                   min(unit_price_currency) AS currency, sum(net_amount) AS net
            FROM gold_items_net WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2),
-refunded AS (SELECT order_id, product_id, count(*) AS returned, sum({_REFUND_SQL}) AS refund
-             FROM gold_returns_flagged WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)
-SELECT month, currency, CAST(sum(net) AS DOUBLE) AS net_sales,
-    CAST(coalesce(sum(returned), 0) AS BIGINT) AS returned_lines,
-    CAST(sum(refund) AS DOUBLE) AS refund_total,
-    CAST(sum(net) - coalesce(sum(refund), 0) AS DOUBLE) AS net_after_refunds
-FROM sold LEFT JOIN refunded USING (order_id, product_id)
-GROUP BY 1, 2
+refunds AS (SELECT order_id, product_id, {_REFUND_SQL} AS refund,
+            CASE WHEN ltrim(refund_amount) LIKE '$%' THEN '$' WHEN ltrim(refund_amount) LIKE '₹%' THEN '₹' ELSE '' END AS mark
+            FROM gold_returns_flagged WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+matched AS (SELECT s.*, r.refund, r.product_id IS NOT NULL AS returned, r.mark = ''
+                OR r.mark = '$' AND upper(trim(coalesce(currency, ''))) IN ('USD', 'AUD', 'SGD')
+                OR r.mark = '₹' AND upper(trim(coalesce(currency, ''))) = 'INR' AS own
+            FROM sold s LEFT JOIN refunds r USING (order_id, product_id)),
+sales AS (SELECT month, currency, sum(net) AS net FROM sold GROUP BY 1, 2),
+back AS (SELECT month, currency, count(*) FILTER (returned) AS returned, coalesce(sum(refund) FILTER (own), 0) AS refund,
+                coalesce(sum(refund) FILTER (NOT own), 0) AS other FROM matched GROUP BY 1, 2)
+SELECT s.month, s.currency, CAST(net AS DOUBLE) AS net_sales, CAST(returned AS BIGINT) AS returned_lines,
+    CAST(refund AS DOUBLE) AS refund_total, CAST(net - refund AS DOUBLE) AS net_after_refunds,
+    CAST(other AS DOUBLE) AS other_currency_refunds
+FROM sales s JOIN back b ON s.month IS NOT DISTINCT FROM b.month AND s.currency IS NOT DISTINCT FROM b.currency
 """

@@ -76,12 +76,11 @@ def return_turnaround_distribution(spark: SparkSession, source_dir: str) -> Data
         F.sum("is_late_return").cast("bigint").alias("late"),
     )
     # one row per distinct day count: a small table, ordered in a single window
-    w = Window.orderBy("return_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = per.where(F.col("return_days").isNotNull())
-    total = known.agg(F.sum("returns")).first()[0] or 0
-    cum = known.withColumn("cumulative_share", F.sum("returns").over(w) / F.lit(total))
-    nulls = per.where(F.col("return_days").isNull()).withColumn("cumulative_share", F.lit(None).cast("double"))
-    return cum.unionByName(nulls)
+    known = F.when(F.col("return_days").isNotNull(), F.col("returns"))
+    every = Window.partitionBy(F.lit(0))
+    so_far = every.orderBy("return_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.sum(known).over(so_far) / F.sum(known).over(every)
+    return per.withColumn("cumulative_share", F.when(F.col("return_days").isNotNull(), share))
 
 
 RETURN_TURNAROUND_DISTRIBUTION_SQL = _RET + """

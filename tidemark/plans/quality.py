@@ -243,20 +243,13 @@ def key_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent customer and product ids on item lines, with their row share."""
-    df = read_table(spark, source_dir, ITEMS)
-    total = df.count()
-    parts = []
-    for col in ("customer_id", "product_id"):
-        per = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        order = [F.col("rows").desc(), F.col("value").asc_nulls_first()]
-        # top-k per task, then a merge of k rows per task (no global sort)
-        top = per.orderBy(*order).limit(k)
-        top = top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
-        parts.append(top.select(
-            F.lit(col).alias("column_name"), F.col("rank_no").cast("int"), "value", "rows",
-            (F.col("rows") / F.lit(total)).alias("share"),
-        ))
-    return parts[0].unionByName(parts[1])
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ("customer_id", "product_id")]
+    values = read_table(spark, source_dir, ITEMS).select(F.inline(F.array(*named)))
+    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("total"))
+    order = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc_nulls_first("value"))
+    top = counts.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
+    return top.join(totals, "column_name").select("column_name", "rank_no", "value", "rows", (F.col("rows") / F.col("total")).alias("share"))
 
 
 def orphan_product_references(spark: SparkSession, source_dir: str) -> DataFrame:

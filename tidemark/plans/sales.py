@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import items, summary
+from tidemark.workspace import new_run_folder
 
 
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily totals per (date_id, currency) over all gold order items, sorted."""
-    gold = items.gold_items(spark, source_dir)
-    return summary.sort_summary(summary.as_report(summary.daily_totals(gold)))
+    """Build the summary table, daily totals per (date_id, currency) over all gold order items, and return it sorted."""
+    table = summary.summary_table(spark, new_run_folder(spark, "daily_sales_summary"))
+    built = summary.refresh_daily_summary(items.gold_items(spark, source_dir), table, txn="first build")
+    return summary.sort_summary(summary.as_report(built))
 
 
 # DuckDB statement of ``daily_sales_summary``.
