@@ -63,16 +63,18 @@ class SubwordSoftmax:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], steps: int = 300, batch: int = 128, rate: float = 0.3, decay: float = 0.05, least: int = 3):
+    def fit(cls, texts: list[str], labels: list[int], steps: int = 900, batch: int = 128, rate: float = 0.3, decay: float = 0.02, least: int = 3):
         """Adam on the cross-entropy of both layers together, with a falling rate and decaying vectors.
 
         N-grams in fewer than ``least`` texts are too rare to learn from and count as neutral.
         """
         rng = np.random.default_rng(7)
         size = 1 << BUCKET_BITS
-        bags = [_bag(t) for t in texts]
-        known = np.bincount(np.concatenate([b for b, _ in bags] or [np.zeros(0, np.int64)]), minlength=size) >= least
-        bags = [(b[known[b]], share[known[b]]) for b, share in bags]
+        seen = np.zeros(size, np.int64)
+        for text in texts:
+            seen[_bag(text)[0]] += 1
+        known = seen >= least
+        bags = [(ids[known[ids]], share[known[ids]]) for ids, share in map(_bag, texts)]
         y = np.array(labels, np.int64)
         params = [rng.normal(0, 0.1, (size, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
         means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -118,10 +120,10 @@ class SubwordSoftmax:
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and their shares of all its n-grams."""
+    """Distinct buckets of a text and their shares of all its n-grams, in few bytes, as all texts learned from are held."""
     found = [b for _, b in subwords(np.frombuffer((text + "\n").encode(), np.uint8))]
     ids, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]), return_counts=True)
-    return ids.astype(np.int64), counts / max(1, counts.sum())
+    return ids.astype(np.uint16), (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def score_texts(docs: DataFrame, model: SubwordSoftmax) -> DataFrame:
