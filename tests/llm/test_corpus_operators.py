@@ -92,14 +92,37 @@ def test_contamination_equal_brute_force_and_in_parts(spark):
     texts = ["x " + item.lower() + " y", item[:-7], "one two three", "short ITEM!", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "short item"), (9, None), (None, "...")], "item_id long, text string")
-    for part_bytes in (1 << 20, 30):
-        found = phrase_index.contamination(docs, benchmark, part_bytes=part_bytes).collect()
+    for part_windows in (1000, 5):
+        found = phrase_index.contamination(docs, benchmark, part_windows=part_windows).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {
             0: (13, 11, ["7"]), 1: (10, 10, ["7"]), 2: (3, 0, []), 3: (2, 2, ["8"]), 4: (0, 0, []), 5: (0, 0, []),
         }
     assert {r.doc_id for r in phrase_index.without_contaminated(docs, benchmark).collect()} == {2, 4, 5}
 
 
+@pytest.mark.parametrize("part_windows", [10_000, 60])
+def test_contamination_equals_brute_force_with_repeated_ids(spark, part_windows):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice(["a", "B", "é", "É", "日1"]) + rng.choice([" ", "-", "\n"]) for _ in range(n))
+    items = [(i, text(rng.randint(0, 14))) for i in range(25)] + [(3, "a b"), (30, "zz only here")]
+    rows = [(rng.choice([None, 1, 2]), text(rng.randint(0, 300))) for _ in range(40)] + [(1, None), (2, "zz ONLY here " * 3)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = phrase_index.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), size=4, part_windows=part_windows)
+
+    wanted = []
+    for doc_id, own in rows:
+        own, hit, names = phrase_index.words(own), set(), set()
+        for item, phrase in items:
+            phrase = phrase_index.words(phrase)
+            for i in range(max(1, len(phrase) - 3) if phrase else 0):
+                window = phrase[i : i + 4]
+                at = [p for p in range(len(own) - len(window) + 1) if own[p : p + len(window)] == window]
+                hit |= {p + j for p in at for j in range(len(window))}
+                names |= {str(item)} if at else set()
+        wanted.append((doc_id or 0, len(own), len(hit), sorted(names)))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == sorted(wanted)
+
+
 def test_lines_go_if_an_earlier_one_is_within_two_edits(spark):
     line = "The quick brown fox jumps over the lazy dog"
     texts = [line, line, "short\n" + line.replace("fox", "fix") + "s", "Something else that stands alone here", None, "short"]
@@ -215,14 +238,17 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert hits >= 0.9 * 150
 
 
-@pytest.mark.parametrize("query, label, least", [
-    (neighbour_quality.document_quality, "quality", 0.95), (subword_toxicity.document_toxicity, "toxic", 0.75),
+@pytest.mark.parametrize("query, label, least, recall", [
+    (neighbour_quality.document_quality, "quality", 0.95, 0.95), (subword_toxicity.document_toxicity, "toxic", 0.9, 0.5),
 ])
-def test_classifiers_rank_held_out_labels(spark, query, label, least):
+def test_classifiers_rank_and_find_held_out_labels(spark, query, label, least, recall):
     labels = {r.doc_id: r[label] for r in spark.read.parquet(data_dir("sf0.1") + "/labels.parquet").collect()}
-    rows = [(r.score, labels[r.doc_id]) for r in query(spark, data_dir("sf0.1")).where("held_out").collect() if r.doc_id in labels]
+    scored = [r for r in query(spark, data_dir("sf0.1")).where("held_out").collect() if r.doc_id in labels]
+    rows = [(r.score, labels[r.doc_id]) for r in scored]
     ones, zeros = ([s for s, y in rows if y == k] for k in (1, 0))
     assert np.mean([a > b for a in ones for b in zeros]) >= least
+    marked = lambda label_of: np.mean([r.predicted for r in scored if labels[r.doc_id] == label_of])
+    assert marked(1) >= recall and marked(0) <= 0.05
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])

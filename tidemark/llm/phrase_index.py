@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,11 @@ from tidemark.workspace import table_path
 WINDOW_WORDS = 10
 SLACK_WORDS = 2
 GAP = 64  # positions left free between documents; a phrase and its slack must fit in
-#: Benchmark text searched for at once; a larger benchmark is searched part by part.
-PART_BYTES = 16 << 20
+#: Windows searched for at once, about 0.5 KB each; a larger benchmark is searched part by part.
+PART_WINDOWS = 200_000
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORDS_SQL = r"[^\x{00}-\x{2F}\x{3A}-\x{60}\x{7B}-\x{7F}]+"  # the same characters
 
 
 def words(text: str | None) -> list[bytes]:
@@ -47,12 +49,12 @@ def windows(items: list[tuple[object, str | None]], size: int = WINDOW_WORDS) ->
 def build_index(docs: DataFrame, terms: set[bytes]) -> DataFrame:
     """Postings of ``terms`` over whole texts, a row for each segment.
 
-    ``doc_ids``, ``starts`` and ``sizes`` give a segment's documents, the
+    ``segment`` numbers it; ``doc_ids``, ``starts`` and ``sizes`` give a segment's documents, the
     position of each one's first word and its number of words; ``terms``,
     ``counts`` and ``postings`` (32-bit positions, end to end) its lists.
     Positions skip GAP places between documents, so that no phrase spans two.
     """
-    numbers = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(sorted(terms))})
+    numbers = docs.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(sorted(terms))})  # a vocabulary
     docs = docs.select("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +81,11 @@ def build_index(docs: DataFrame, terms: set[bytes]) -> DataFrame:
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(
+    segments = docs.mapInArrow(
         run,
         f"doc_ids array<{kind}>, starts array<long>, sizes array<long>, terms array<int>, counts array<long>, postings binary",
     )
+    return segments.withColumn("segment", F.monotonically_increasing_id()).checkpoint()
 
 
 def one_list(values: pa.Array) -> pa.Array:
@@ -119,16 +122,16 @@ class Segment:
 
 
 def search(index: DataFrame, phrases: dict[tuple[bytes, ...], set], terms: set[bytes], slack: int = SLACK_WORDS) -> DataFrame:
-    """Per document: ``n_words``, ``spans`` of hit words (first, after last), ``items`` whose phrases
+    """Per document, which its segment and place there tell apart: ``n_words``, ``spans`` of hit words (first, after last), ``items`` whose phrases
     occur exactly, and ``near_items`` whose words occur within ``slack`` words of their places."""
     number = {t: i for i, t in enumerate(sorted(terms))}
     counted = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t")).groupBy("t.terms").agg(F.sum("t.counts"))
     frequency = dict(counted.collect())  # one number for each benchmark term
-    ready = []
+    ready: dict[int, list] = {}  # by rarest term: where it is missing, the phrase is as well
     for phrase, items in phrases.items():
         pairs = sorted(((number[w], i) for i, w in enumerate(phrase)), key=lambda p: (frequency.get(p[0], 0), p[1]))
         if frequency.get(pairs[0][0]):
-            ready.append((pairs, len(phrase), sorted(items, key=str)))
+            ready.setdefault(pairs[0][0], []).append((pairs, len(phrase), sorted(items, key=str)))
     shared = index.sparkSession.sparkContext.broadcast(ready)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,8 @@ def search(index: DataFrame, phrases: dict[tuple[bytes, ...], set], terms: set[b
                 starts, sizes = (part(n).to_numpy(zero_copy_only=False) for n in ("starts", "sizes"))
                 segment = Segment(*(part(n).to_numpy(zero_copy_only=False) for n in ("terms", "counts")), batch.column("postings")[row].as_py())
                 spans, items, near = ([[] for _ in starts] for _ in range(3))
-                for phrase, length, ids in shared.value:
+                here = (p for term in segment.lists if term in shared.value for p in shared.value[term])
+                for phrase, length, ids in here:
                     close = segment.occurrences(phrase, slack)
                     if not len(close):
                         continue
@@ -151,17 +155,18 @@ def search(index: DataFrame, phrases: dict[tuple[bytes, ...], set], terms: set[b
                 names = lambda lists: pa.array([sorted(set(map(str, x))) for x in lists], pa.list_(pa.string()))
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array([batch.column("segment")[row].as_py()] * len(sizes), pa.int64()), pa.array(range(len(sizes)), pa.int32()),
                         part("doc_ids"), pa.array(sizes),
                         pa.array([[{"first": a, "after": b} for a, b in joined(s)] for s in spans], SPANS),
                         names(items), names(near),
                     ],
-                    names=["doc_id", "n_words", "spans", "items", "near_items"],
+                    names=["segment", "place", "doc_id", "n_words", "spans", "items", "near_items"],
                 )
 
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     return index.mapInArrow(
         run,
-        f"doc_id {kind}, n_words long, spans array<struct<first:long,after:long>>, items array<string>, near_items array<string>",
+        f"segment long, place int, doc_id {kind}, n_words long, spans array<struct<first:long,after:long>>, items array<string>, near_items array<string>",
     )
 
 
@@ -179,28 +184,30 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, part_windows: int = PART_WINDOWS) -> DataFrame:
     """For every row of ``docs``: doc_id, n_words, n_hit (words inside benchmark windows), items, near_items.
 
     A window is ``size`` words of an item in a row, or all of a shorter one.
     NULL texts have no words and items without words match nothing; repeated
     rows are searched alike.  Item ids are returned as text, NULL as "".
-    doc_id may be of any type; it must be unique if the benchmark is larger
-    than ``part_bytes`` and so is searched in parts.
+    doc_id may be of any type.  A benchmark of more than ``part_windows`` words
+    is searched in parts, with the same result.
     """
     if size + SLACK_WORDS > GAP:
         raise ValueError(f"windows may have {GAP - SLACK_WORDS} words at most")
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
-    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes)
-    found = None
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    found_words = F.regexp_extract_all(lower, F.lit(_WORDS_SQL), F.lit(0))
+    terms = {w for (text,) in items.select(F.explode(found_words)).distinct().collect() for w in words(text)}
+    parts = -(-(items.agg(F.sum(F.size(found_words))).first()[0] or 1) // part_windows)
+    index, found = build_index(docs, terms), None
     for part in range(parts):
         phrases = windows(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect(), size)
-        terms = {w for phrase in phrases for w in phrase}
-        hits = search(build_index(docs, terms).checkpoint(), phrases, terms)
+        hits = search(index, phrases, terms)
         found = hits if found is None else found.unionByName(hits)
     if parts > 1:
         every = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-        found = found.groupBy("doc_id", "n_words").agg(*map(every, ("spans", "items", "near_items")))
+        found = found.groupBy("segment", "place", "doc_id", "n_words").agg(*map(every, ("spans", "items", "near_items")))
     step = lambda done, span: F.struct(
         F.greatest(done["upto"], span["after"]).alias("upto"),
         (done["hit"] + F.greatest(F.lit(0), span["after"] - F.greatest(done["upto"], span["first"]))).alias("hit"),
