@@ -179,3 +179,16 @@ def test_newest_value_follows_commits(spark):
     ]):
         t.commit(spark.createDataFrame(batch, SCHEMA), txn=f"w{i}")
         assert t.newest("v") == newest == t.newest("v")
+
+
+def test_deleted_keys_leave_the_table_and_its_rebuilt_form(spark):
+    t = KeyedTable(spark, new_run_folder(spark, "deletes"), ["k"], id_ranges("k", 10))
+    t.commit(spark.createDataFrame([(1, "a"), (2, "b"), (15, "c"), (None, "d")], "k long, v string"), txn="0")
+    batch = "k long, v string, _deleted boolean"
+    # 15 is alone in its partition, and 99 was never there
+    t.commit(spark.createDataFrame([(1, None, True), (2, "B", False), (15, None, True), (99, None, True)], batch), txn="1")
+    assert {tuple(r) for r in t.read().select("k", "v").collect()} == {(2, "B"), (None, "d")}
+    assert {(r.k, r.v) for r in t.changes_of(1).where("_change_type = 'delete'").collect()} == {(1, "a"), (15, "c")}
+    assert {tuple(r) for r in t.rebuild().select("k", "v").collect()} == {(2, "B"), (None, "d")}
+    t.commit(spark.createDataFrame([(15, "again", False), (None, None, True)], batch), txn="2")
+    assert {tuple(r) for r in t.read().select("k", "v").collect()} == {(2, "B"), (15, "again")}

@@ -6,7 +6,7 @@ Layout below one root folder:
   for a key (a hash bucket or a range of an ever-growing id).
 * ``_changes/_commit_version=N/``   the change rows of commit N: the table's
   columns plus ``_change_type`` ('insert', 'update_preimage',
-  'update_postimage') and ``_commit_timestamp``.
+  'update_postimage', 'delete') and ``_commit_timestamp``.
 * ``_log/``   one small JSON record per commit step: (version, txn, state).
 * ``_newest/``   the largest value of a column at some versions, where asked for.
 
@@ -37,7 +37,8 @@ PART = "_part"
 CHANGE_TYPE = "_change_type"
 COMMIT_VERSION = "_commit_version"
 COMMIT_TS = "_commit_timestamp"
-INSERT, PRE, POST = "insert", "update_preimage", "update_postimage"
+INSERT, PRE, POST, DELETE = "insert", "update_preimage", "update_postimage", "delete"
+DELETED = "_deleted"  # optional column of a batch: whether the key goes
 _LEAST_PART = -(1 << 63)
 
 _LOG_SCHEMA = T.StructType(
@@ -196,7 +197,7 @@ class KeyedTable:
         value = replaced = None
         if known is not None:
             value, replaced = self.changes(known.version + 1).agg(
-                F.max(F.when(F.col(CHANGE_TYPE) != PRE, F.col(column))), F.max(F.when(F.col(CHANGE_TYPE) == PRE, F.col(column)))
+                F.max(F.when(~F.col(CHANGE_TYPE).isin(PRE, DELETE), F.col(column))), F.max(F.when(F.col(CHANGE_TYPE).isin(PRE, DELETE), F.col(column)))
             ).first()
             value = max((v for v in (value, known.value) if v is not None), default=None)
         if known is None or (replaced is not None and replaced == known.value):
@@ -243,6 +244,7 @@ class KeyedTable:
         ``mode='upsert'``: matched keys take every source value (pre- and
         post-image rows), new keys are inserted.  ``mode='insert_new'``: only
         keys the table does not hold are written (first arrival wins for good).
+        Where the batch has a column ``_deleted``, keys with true there are removed.
         An empty first batch creates the table; a later one commits nothing.
         """
         log = self._log()
@@ -276,11 +278,14 @@ class KeyedTable:
     def _stage(self, src: DataFrame, version: int, mode: str, first: bool, at) -> None:
         """Compute the change rows of a batch against the touched partitions and store them."""
         at = at or _dt.datetime.now(_dt.timezone.utc)
+        batch, gone = src, None
+        if DELETED in src.columns:
+            gone, src = src.where(DELETED), src.where(~F.col(DELETED)).drop(DELETED)
         cols = src.columns
         if first:
             changes = src.withColumn(CHANGE_TYPE, F.lit(INSERT))
         else:
-            target = self._pruned(src).select(*cols)
+            target = self._pruned(batch).select(*cols)
             if mode == "insert_new":
                 changes = src.join(target, self._cond(src, target), "left_anti").withColumn(
                     CHANGE_TYPE, F.lit(INSERT)
@@ -289,6 +294,9 @@ class KeyedTable:
                 changes = capture_changes(target, src, self.keys, self.null_safe)
             else:
                 raise ValueError(f"unknown commit mode {mode!r}")
+            if gone is not None:
+                removed = target.join(gone, self._cond(target, gone), "left_semi")
+                changes = changes.unionByName(removed.withColumn(CHANGE_TYPE, F.lit(DELETE)))
         changes = changes.withColumn(COMMIT_TS, F.lit(at).cast("timestamp"))
         changes.write.mode("overwrite").parquet(f"{self.changes_path}/{COMMIT_VERSION}={version}")
 
@@ -301,6 +309,11 @@ class KeyedTable:
             return
         if changes.isEmpty():
             return
+        deleted = changes.where(F.col(CHANGE_TYPE) == DELETE)
+        deletes = not deleted.isEmpty()
+        if stopped and deletes:
+            self._rewrite(version)
+            return
         if stopped:
             # the rewrite may have removed a partition before it put the new one in place,
             # so its rows come from the stored change rows, not from the table
@@ -309,7 +322,8 @@ class KeyedTable:
         else:
             current = self._pruned(changes)
             post = post.select(*current.columns)
-            kept = current.join(post, self._cond(current, post), "left_anti")
+            touched = changes.where(F.col(CHANGE_TYPE) != PRE)
+            kept = current.join(touched, self._cond(current, touched), "left_anti")
             new = kept.unionByName(post)
         (
             _by_partition(new)
@@ -318,6 +332,16 @@ class KeyedTable:
             .partitionBy(PART)
             .parquet(self.data_path)
         )
+        if deletes:
+            left = self._pruned(deleted)
+            if not left.join(deleted, self._cond(left, deleted), "left_semi").isEmpty():
+                self._rewrite(version)  # a partition lost all its rows, and a write without rows leaves it in place
+
+    def _rewrite(self, version: int) -> None:
+        """Replace ``data`` by the rows that the change rows up to ``version`` leave."""
+        stored = self.spark.read.parquet(self.changes_path).where(F.col(COMMIT_VERSION) <= version)
+        rows = rebuild_from_change_rows(stored, self.keys)
+        _by_partition(rows).write.mode("overwrite").partitionBy(PART).parquet(self.data_path)
 
     # -------------------------------------------------------------- recovery
     def rebuild(self) -> DataFrame:
@@ -343,7 +367,7 @@ def _by_partition(df: DataFrame) -> DataFrame:
 
 
 def current_images(changes: DataFrame) -> DataFrame:
-    """Insert and post-image change rows; pre-images (and deletes) are ignored."""
+    """Insert and post-image change rows; pre-images and deletes are ignored."""
     return changes.where(F.col(CHANGE_TYPE).isin(INSERT, POST))
 
 
@@ -357,8 +381,9 @@ def drop_change_columns(df: DataFrame) -> DataFrame:
 
 
 def rebuild_from_change_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows from change rows alone: newest insert or post-image per key."""
-    return drop_change_columns(newest_change_per_key(current_images(changes), keys))
+    """Current rows from change rows alone: the newest image per key, unless it was deleted since."""
+    newest = newest_change_per_key(changes.where(F.col(CHANGE_TYPE) != PRE), keys)
+    return drop_change_columns(current_images(newest))
 
 
 def scd1_upsert(

@@ -24,6 +24,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +32,11 @@ from pyspark.sql import types as T
 from tidemark.operators.dedup import first_per_key, last_per_key
 from tidemark.operators.keyed_table import (
     CHANGE_TYPE,
+    DELETE,
+    DELETED,
     INSERT,
+    PRE,
     KeyedTable,
-    current_images,
     drop_change_columns,
     id_ranges,
     newest_change_per_key,
@@ -62,9 +65,10 @@ def glob_regex(pattern: str) -> str:
 
 
 def enrich_changes(changes: DataFrame, keys, enrich) -> DataFrame:
-    """Gold rows from silver change rows: inserts and post-images, newest per key."""
-    newest = newest_change_per_key(current_images(changes), keys)
-    return enrich(drop_change_columns(newest))
+    """Gold rows from the newest silver change of each key; ``_deleted`` marks keys that are gone."""
+    newest = newest_change_per_key(changes.where(F.col(CHANGE_TYPE) != PRE), keys)
+    newest = newest.withColumn(DELETED, F.col(CHANGE_TYPE) == DELETE)
+    return enrich(drop_change_columns(newest), keep=(DELETED,))
 
 
 @dataclass
@@ -103,6 +107,25 @@ class Lakehouse:
     def summary_table(self) -> KeyedTable:
         return summary.summary_table(self.spark, f"{self.root}/gold/daily_summary")
 
+    # ------------------------------------------------------------- withdrawn
+    @property
+    def withdrawn_path(self) -> str:
+        return f"{self.root}/withdrawn"
+
+    def withdrawn(self) -> DataFrame | None:
+        """(source_file, feed) of the landed files that were taken back, if any."""
+        try:
+            return self.spark.read.parquet(self.withdrawn_path)
+        except AnalysisException:
+            return None
+
+    def standing(self, feed: Feed, rows: DataFrame, file: str = "file_path") -> DataFrame:
+        """``rows`` of ``feed`` without those of withdrawn files."""
+        if (files := self.withdrawn()) is None:
+            return rows
+        files = files.where(F.col("feed") == feed.name)
+        return rows.join(files, rows[file] == files["source_file"], "left_anti")
+
     # ---------------------------------------------------------------- bronze
     def ingest(
         self, feed: Feed, landing: str, file_glob: str = "*", source_glob: str | None = None,
@@ -129,10 +152,15 @@ class Lakehouse:
             raise ValueError(f"unknown landing format {fmt!r}")
         if source_glob is not None:
             stream = stream.where(F.col("source_file").rlike(glob_regex(source_glob)))
+        stream = self.standing(feed, stream, "source_file")
         append_sink(_TO_BRONZE[feed.name](stream), self.bronze_path(feed), ckpt)
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return self.spark.read.parquet(self.bronze_path(feed))
+        return self.standing(feed, self.spark.read.parquet(self.bronze_path(feed)))
+
+    def bronze_stream(self, feed: Feed) -> DataFrame:
+        """Bronze rows appended since the reading stage's last run."""
+        return self.standing(feed, stream_table(self.spark, self.bronze_path(feed)))
 
     # ---------------------------------------------------------------- silver
     def refine_items(self) -> None:
@@ -140,7 +168,7 @@ class Lakehouse:
             return items.clean(first_per_key(batch, items.KEYS, BRONZE_ARRIVAL))
 
         upsert_sink(
-            stream_table(self.spark, self.bronze_path(ORDER_ITEMS)),
+            self.bronze_stream(ORDER_ITEMS),
             self.silver(ORDER_ITEMS), self.checkpoint("silver_order_items"), prepare,
             name="silver_order_items", mode="insert_new",
         )
@@ -183,7 +211,7 @@ class Lakehouse:
             self.refine_returns_batch(batch, f"silver_returns:{batch_id}")
 
         run_available(
-            stream_table(self.spark, self.bronze_path(RETURN_LINES)).writeStream.foreachBatch(each),
+            self.bronze_stream(RETURN_LINES).writeStream.foreachBatch(each),
             self.checkpoint("silver_returns"),
         )
 
@@ -192,7 +220,7 @@ class Lakehouse:
             return shipments.latest_per_key(shipments.clean(batch))
 
         upsert_sink(
-            stream_table(self.spark, self.bronze_path(SHIPMENT_LINES)),
+            self.bronze_stream(SHIPMENT_LINES),
             self.silver(SHIPMENT_LINES), self.checkpoint("silver_shipments"), prepare,
             name="silver_shipments", mode="upsert",
         )

@@ -70,7 +70,7 @@ def latest_per_key(cleaned: DataFrame) -> DataFrame:
     return last_per_key(cleaned, KEYS, BRONZE_ARRIVAL).select(*SILVER_COLUMNS)
 
 
-def enrich(silver: DataFrame) -> DataFrame:
+def enrich(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     days = return_days("return_ts", "order_dt")
     within, late = return_policy_flags(days)
     return silver.select(
@@ -81,6 +81,7 @@ def enrich(silver: DataFrame) -> DataFrame:
         within.alias("is_within_policy"),
         late.alias("is_late_return"),
         "processed_time",
+        *keep,
     )
 
 

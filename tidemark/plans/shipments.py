@@ -54,12 +54,13 @@ def latest_per_key(cleaned: DataFrame) -> DataFrame:
     return last_per_key(cleaned, KEYS, BRONZE_ARRIVAL).select(*SILVER_COLUMNS)
 
 
-def enrich(silver: DataFrame) -> DataFrame:
+def enrich(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return silver.select(
         "shipment_id", "order_id", "order_dt", "carrier",
         carrier_group("carrier").alias("carrier_group"),
         is_weekend("order_dt").alias("is_weekend"),
         "silver_processed_at",
+        *keep,
     )
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.keyed_table import CHANGE_TYPE, PRE, KeyedTable
+from tidemark.operators.keyed_table import CHANGE_TYPE, DELETE, PRE, KeyedTable
 from tidemark.plans import items, summary
 from tidemark.streaming.runner import run_available
 
@@ -29,7 +29,7 @@ _MEASURES = ("quantity", "gross_amount", "total_discount_amount", "tax_amount",
 
 def signed_gold(changes: DataFrame) -> DataFrame:
     """Gold measures of silver change rows with their sign (+1 / -1)."""
-    sign = F.when(F.col(CHANGE_TYPE) == PRE, F.lit(-1)).otherwise(F.lit(1))
+    sign = F.when(F.col(CHANGE_TYPE).isin(PRE, DELETE), F.lit(-1)).otherwise(F.lit(1))
     gold = items.enrich(changes.withColumn("__sign", sign), keep=("__sign",))
     return gold.select("date_id", "unit_price_currency", "__sign", *_MEASURES)
 
