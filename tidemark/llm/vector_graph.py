@@ -172,9 +172,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, shard: int
                     out += [(query["vec_id"], v, -s) for s, v in options[:k]]
                 yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    met = facing.join(graphs, ["length", "shard"]).repartition(F.col("shard"), F.col("block")).mapInPandas(
-        ask, "query_id long, vec_id long, score double"
-    )
+    # a merge join, as Spark can't tell how large the graphs are and would gather all of them on the driver;
+    # blocks come to the graph of each shard, so that no graph is copied for every block
+    met = facing.hint("merge").join(graphs, ["length", "shard"]).select("length", "rows", "ids", "edges", "start", "asked")
+    met = met.mapInPandas(ask, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
