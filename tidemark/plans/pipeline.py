@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from tidemark.operators.dedup import first_per_key, last_per_key
 from tidemark.operators.keyed_table import (
     CHANGE_TYPE,
+    COMMIT_VERSION,
     DELETE,
     DELETED,
     INSERT,
@@ -66,7 +67,9 @@ def glob_regex(pattern: str) -> str:
 
 def enrich_changes(changes: DataFrame, keys, enrich) -> DataFrame:
     """Gold rows from the newest silver change of each key; ``_deleted`` marks keys that are gone."""
-    newest = newest_change_per_key(changes.where(F.col(CHANGE_TYPE) != PRE), keys)
+    newest = changes.where(F.col(CHANGE_TYPE) != PRE)
+    if changes.select(COMMIT_VERSION).distinct().count() > 1:  # a single commit has one such row per key
+        newest = newest_change_per_key(newest, keys)
     newest = newest.withColumn(DELETED, F.col(CHANGE_TYPE) == DELETE)
     return enrich(drop_change_columns(newest), keep=(DELETED,))
 
