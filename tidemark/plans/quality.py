@@ -91,19 +91,20 @@ def enforce_contract(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[D
 
 
 def write_checked(df: DataFrame, checks: list[tuple[str, Column]], folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows and the quarantine (with reasons) in one pass over the input.
+    """Write valid rows and the quarantine (with reasons) as two tables.
 
-    Rows land in ``folder/valid`` or ``folder/quarantine`` by one partitioned
-    write; the two tables are returned as DataFrames read back from storage.
+    They are ``folder/valid`` and ``folder/quarantine``, returned as DataFrames
+    read back from storage.  Each is a write of its own: one write to both would
+    have every task sort its rows by table first, which takes memory for all of them.
     """
-    tagged = df.withColumn("reject_reason", _first_failure(checks)).withColumn(
-        "_table", F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
-    )
-    tagged.write.mode("overwrite").partitionBy("_table").parquet(folder)
-    spark = df.sparkSession
-    stored = spark.read.schema(tagged.schema).parquet(folder)  # one of the two may have no rows
-    valid = stored.where("_table = 'valid'").drop("_table", "reject_reason")
-    rejected = stored.where("_table = 'quarantine'").drop("_table")
+    tagged = df.withColumn("reject_reason", _first_failure(checks))
+    tables = {
+        "valid": tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+        "quarantine": tagged.where(F.col("reject_reason").isNotNull()),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    valid, rejected = [df.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()]
     return valid, rejected
 
 
