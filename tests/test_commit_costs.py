@@ -1,4 +1,7 @@
-from tidemark.operators.keyed_table import CHANGE_TYPE, COMMIT_VERSION, INSERT, POST, PRE, KeyedTable
+from pyspark.sql import functions as F
+
+from tidemark.operators.dedup import first_per_key
+from tidemark.operators.keyed_table import CHANGE_TYPE, COMMIT_VERSION, INSERT, POST, PRE, KeyedTable, id_ranges, in_partitions
 from tidemark.plans.pipeline import enrich_changes
 from tidemark.workspace import new_run_folder
 
@@ -30,3 +33,25 @@ def test_changes_of_one_commit_are_not_sorted_by_key(spark):
     both = enrich_changes(changes.union(later), ["k"], enrich)
     assert {(r.k, r.v) for r in one.collect()} == {(1, "new"), (2, "x")}
     assert {(r.k, r.v) for r in both.collect()} == {(1, "new"), (2, "y")}
+
+
+def test_files_of_neighbouring_keys_are_partitioned_without_a_shuffle(spark):
+    lines = spark.range(20_000).selectExpr("(id * 7919) % 10000 as k", "id as at", "(id * 7919) % 10000 div 2500 as _part")
+    rebalanced = {}
+    for name, rows in (("ranges", first_per_key(lines, ["k"], ["at"], by_range=True)), ("mixed", lines.repartition(8))):
+        path = new_run_folder(spark, name)
+        rows.write.parquet(path)
+        plan = in_partitions(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+        rebalanced[name] = "RebalancePartitions" in plan
+    assert rebalanced == {"ranges": False, "mixed": True}
+
+
+def test_first_arrivals_stay_over_two_commits(spark):
+    lines = spark.range(2_000).selectExpr("nullif((id * 7919) % 1000, 5) as k", "id as at")
+    first = first_per_key(lines, ["k"], ["at"], by_range=True)
+    table = KeyedTable(spark, new_run_folder(spark, "first_arrivals"), ["k"], id_ranges("k", 250))
+    table.commit(first.where("k < 600"), "one", mode="insert_new")
+    table.commit(first.withColumn("at", F.col("at") + F.when(F.col("k") < 600, 5000).otherwise(0)), "two", mode="insert_new")
+    expected = {(None if k == 5 else k, n) for n in range(1000) for k in [n * 7919 % 1000]}
+    assert {tuple(r) for r in table.read().collect()} == expected
+    assert table.changes().count() == 1000

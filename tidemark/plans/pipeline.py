@@ -168,7 +168,7 @@ class Lakehouse:
     # ---------------------------------------------------------------- silver
     def refine_items(self) -> None:
         def prepare(batch: DataFrame) -> DataFrame:
-            return items.clean(first_per_key(batch, items.KEYS, BRONZE_ARRIVAL))
+            return items.clean(first_per_key(batch, items.KEYS, BRONZE_ARRIVAL, by_range=True))
 
         upsert_sink(
             self.bronze_stream(ORDER_ITEMS),
