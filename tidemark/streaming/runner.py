@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.operators.keyed_table import KeyedTable
+from tidemark.operators.keyed_table import CODEC, KeyedTable
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -30,7 +30,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def append_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append a stream to a Parquet table exactly once, waiting for it to finish."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
+    writer = stream.writeStream.format("parquet").outputMode("append").option("compression", CODEC).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     run_available(writer, checkpoint)
