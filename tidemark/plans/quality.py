@@ -8,6 +8,8 @@ landed tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,11 +183,18 @@ def late_arrival_report(spark: SparkSession, source_dir: str, late_days: int = 2
     )
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two hashes of 64 bits that tell rows apart, also by which of their columns are NULL."""
+    nulls = F.array(*[F.col(c).isNull() for c in columns])  # a hash passes over NULLs
+    return [F.xxhash64(nulls, *columns).alias("hash"), F.xxhash64(F.lit(1), *reversed(columns), nulls).alias("other_hash")]
+
+
 def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: rows, distinct rows, distinct business keys and rows with a NULL key part.
 
-    One aggregation per feed; the two distinct counts compare whole structs,
-    so NULL fields count as values and the keys compare NULL-equal.
+    One aggregation per feed.  Keys are compared as structs, so NULLs are equal;
+    rows are compared by their key and 128 bits of hashes, as whole rows would
+    take several times the room when they move.
     """
     parts = []
     for feed in FEEDS:
@@ -197,7 +206,7 @@ def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
         parts.append(df.agg(
             F.lit(feed.name).alias("feed"),
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+            F.count_distinct(F.struct(*keys, *row_hashes(df.columns))).alias("distinct_rows"),
             F.count_distinct(F.struct(*keys)).alias("distinct_keys"),
             F.count(F.when(null_key, 1)).alias("null_key_rows"),
         ))
