@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import first_per_key
-from tidemark.operators.keyed_table import CHANGE_TYPE, COMMIT_VERSION, INSERT, POST, PRE, KeyedTable, id_ranges, in_partitions
+from tidemark.operators.keyed_table import CHANGE_TYPE, COMMIT_VERSION, DELETED, INSERT, POST, PRE, KeyedTable, id_ranges, in_partitions
 from tidemark.plans.pipeline import enrich_changes
 from tidemark.workspace import new_run_folder
 
@@ -55,3 +55,24 @@ def test_first_arrivals_stay_over_two_commits(spark):
     expected = {(None if k == 5 else k, n) for n in range(1000) for k in [n * 7919 % 1000]}
     assert {tuple(r) for r in table.read().collect()} == expected
     assert table.changes().count() == 1000
+
+
+def test_rows_of_a_rewritten_partition_move_once(spark, monkeypatch):
+    plans = []
+    replaced = KeyedTable._replaced
+
+    def watched(table, current, changes):
+        rows = replaced(table, current, changes)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_replaced", watched)
+    table = KeyedTable(spark, new_run_folder(spark, "rewrite"), ["k"], id_ranges("k", 10))
+    table.commit(spark.range(40).selectExpr("nullif(id, 5) as k", "'old' as v"), "one")
+    batch = spark.createDataFrame([(None, "new", False), (7, "new", False), (8, "", True), (50, "new", False)], f"k long, v string, {DELETED} boolean")
+    table.commit(batch, "two")
+    expected = {(k, "old") for k in range(40) if k not in (5, 7, 8)} | {(None, "new"), (7, "new"), (50, "new")}
+    rows = [tuple(r) for r in table.read().collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+    assert len(plans) == 1 and plans[0].count("Exchange rangepartitioning") == 1
+    assert "SortMergeJoin" not in plans[0] and "Exchange hashpartitioning(k" not in plans[0]
