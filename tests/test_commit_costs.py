@@ -76,3 +76,13 @@ def test_rows_of_a_rewritten_partition_move_once(spark, monkeypatch):
     assert set(rows) == expected and len(rows) == len(expected)
     assert len(plans) == 1 and plans[0].count("Exchange rangepartitioning") == 1
     assert "SortMergeJoin" not in plans[0] and "Exchange hashpartitioning(k" not in plans[0]
+
+
+def test_files_of_several_ranges_are_partitioned_without_a_shuffle(spark):
+    path = new_run_folder(spark, "several_ranges")
+    # each of 8 files has rows of 4 of 16 partitions
+    rows = spark.range(0, 800, 1, 8).selectExpr("id as k", "(id div 100 + 4 * (id % 4)) % 16 as _part")
+    rows.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert len(stored.inputFiles()) == 8
+    assert "RebalancePartitions" not in in_partitions(stored)._jdf.queryExecution().optimizedPlan().toString()
