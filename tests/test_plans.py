@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 from tests.test_duckdb_statements import CASES
 from tidemark.operators.keyed_table import PART, KeyedTable, id_ranges
 from tidemark.plans import summary
+from tidemark.plans.dimensions import join_spreading
 from tidemark.workspace import new_run_folder
 
 
@@ -41,3 +42,22 @@ def test_upsert_reads_only_touched_partitions(spark):
     assert "PartitionFilters: [isnotnull(_part" in plan_text(current)
     files = [r[0] for r in current.select(F.input_file_name()).distinct().collect()]
     assert files and all("_part=3/" in f for f in files)
+
+
+def test_lines_of_a_frequent_customer_are_joined_in_many_tasks(spark):
+    lines = spark.range(2000).select(F.when(F.col("id") < 1000, 1).otherwise(F.col("id")).alias("customer"), F.col("id").alias("line"))
+    customers = spark.range(1500).select(F.col("id").alias("customer"), (F.col("id") * 2).alias("city"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = join_spreading(lines, customers, "customer", spark.createDataFrame([(1,)], "customer bigint"), ["line"])
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.line, r.customer, r.city) for r in rows} == {
+        (n, c, c * 2 if c < 1500 else None) for n in range(2000) for c in [1 if n < 1000 else n]
+    }
+    assert len(rows) == 2000 and len({r.task for r in rows if r.customer == 1}) > 4

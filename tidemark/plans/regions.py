@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import strip_ws
+from tidemark.operators.dedup import tasks_for
 from tidemark.plans import items
 from tidemark.plans.dimensions import join_spreading, most_frequent
 from tidemark.sources.feeds import CUSTOMERS, ITEMS, read_table
@@ -22,7 +23,7 @@ def version_at(lines: DataFrame, masters: DataFrame, frequent: DataFrame) -> Dat
     versions = masters.groupBy("customer_id").agg(
         F.array_sort(F.collect_set(F.struct("updated_at", *fields))).alias("versions")
     )
-    joined = join_spreading(lines, versions, "customer_id", frequent, ["transaction_id", "seq_no"])
+    joined = join_spreading(lines, versions, "customer_id", frequent, ["transaction_id", "seq_no"], tasks_for(lines))
     so_far = F.filter("versions", lambda v: v["updated_at"] <= F.col("transaction_ts"))
     version = F.coalesce(F.try_element_at(so_far, F.lit(-1)), F.try_element_at("versions", F.lit(1)))
     return joined.withColumn("version", version).drop("versions")
